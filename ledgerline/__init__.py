@@ -7,5 +7,13 @@ multi-step batch jobs in ``ledgerline.plans`` and stream jobs in
 ``ledgerline.streaming``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run inside tasks (folds, stream state) are shipped by value,
+# so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["__version__"]
 __version__ = "0.1.0"

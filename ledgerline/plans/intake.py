@@ -57,9 +57,8 @@ def ingest_requests(spark: SparkSession, book_dir: str, out_dir: str | None = No
     """
     out = out_dir or run_dir(spark, "ingest_channel_requests")
     shaped = shaped_requests(read_table(spark, book_dir, "channel_requests")).cache()
-    valid = shaped.filter(F.col("reason").isNull()).drop("reason")
-    for kind in REQUEST_KINDS:
-        append_new_rows(valid.filter(F.col("kind") == kind).drop("ts_date"), f"{out}/valid/{kind}", "request_id", "ts")
+    valid = shaped.filter(F.col("reason").isNull()).drop("reason", "ts_date")
+    append_new_rows(valid, f"{out}/valid", "request_id", "ts", partition_by=("kind",))
     append_new_rows(shaped.filter(F.col("reason").isNotNull()), f"{out}/quarantine", "request_id")
     return shaped.select("request_id", "kind", "ts", "ts_date", "reason")
 

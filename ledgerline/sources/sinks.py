@@ -30,30 +30,30 @@ def _existing(spark, path: str, key: str) -> DataFrame | None:
     return spark.read.parquet(path).select(key)
 
 
-def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | None = None) -> DataFrame:
+def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | None = None,
+                    partition_by: tuple[str, ...] = ()) -> None:
     """Insert-select sink: append the rows of ``batch`` whose ``key`` the log lacks.
 
     The log is written in append mode and, when ``date_col`` names a timestamp,
-    partitioned by its UTC date so readers prune by day.  Rows already stored
-    are skipped with an anti join on the key, so appending the same batch twice
-    adds nothing.  Returns the rows that were appended.
+    partitioned by its UTC date (``<date_col>_date``) so readers prune by day;
+    ``partition_by`` adds leading partition columns.  Rows already stored are
+    skipped with an anti join on the key, so appending the same batch twice
+    adds nothing.  The stored files are listed when the write is planned, so
+    the files this append adds are never read by it.
     """
     spark = batch.sparkSession
     stored = _existing(spark, log_path, key)
     fresh = batch.dropDuplicates([key])
     if stored is not None:
         fresh = fresh.join(stored, key, "left_anti")
-    writer_df = fresh
+    parts = list(partition_by)
     if date_col is not None:
-        writer_df = fresh.withColumn(f"{date_col}_date", F.to_date(F.col(date_col)))
-    # Materialize before writing: the anti join reads the very log being appended to.
-    writer_df = writer_df.checkpoint(eager=True)
-    (
-        writer_df.write.mode("append").partitionBy(f"{date_col}_date").parquet(log_path)
-        if date_col is not None
-        else writer_df.write.mode("append").parquet(log_path)
-    )
-    return writer_df.drop(f"{date_col}_date") if date_col is not None else writer_df
+        fresh = fresh.withColumn(f"{date_col}_date", F.to_date(F.col(date_col)))
+        parts.append(f"{date_col}_date")
+    writer = fresh.write.mode("append")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(log_path)
 
 
 def read_log(spark, log_path: str, columns: list[str]) -> DataFrame:
