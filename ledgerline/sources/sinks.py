@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot at ``path`` and return it read back."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -50,6 +52,9 @@ def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | N
     if date_col is not None:
         fresh = fresh.withColumn(f"{date_col}_date", F.to_date(F.col(date_col)))
         parts.append(f"{date_col}_date")
+    if parts:
+        # One task per partition value where it is small; AQE splits a hot day into several.
+        fresh = fresh.hint("rebalance", *parts)
     writer = fresh.write.mode("append")
     if parts:
         writer = writer.partitionBy(*parts)

@@ -27,7 +27,13 @@ def request_stream(spark: SparkSession, feed_dir: str, file_name: str | None = "
 
 
 def distinct_deliveries(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a request, in the same or a later micro-batch."""
+    """Drop repeated deliveries of a request, in the same or a later micro-batch.
+
+    On a batch DataFrame (the same rules run over a stored feed) this is a
+    plain de-duplication by request_id.
+    """
+    if not stream.isStreaming:
+        return stream.dropDuplicates(["request_id"])
     return stream.withWatermark("ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["request_id"])
 
 

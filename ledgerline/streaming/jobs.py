@@ -18,17 +18,19 @@ from ledgerline.streaming import withdrawals as SW
 from ledgerline.streaming.feed import overwrite_batch, read_batches, request_stream
 
 
-def _folder_and_name(book_dir: str) -> tuple[str, str]:
-    path = table_path(book_dir, "channel_requests")
-    folder, name = path.rsplit("/", 1)
-    return folder, name
+def _feed(spark: SparkSession, book_dir: str, feed_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
+    """The request stream: every Parquet file of ``feed_dir``, or the book's own request table."""
+    if feed_dir is not None:
+        return request_stream(spark, feed_dir, None, max_files_per_trigger)
+    folder, name = table_path(book_dir, "channel_requests").rsplit("/", 1)
+    return request_stream(spark, folder, name, max_files_per_trigger)
 
 
-def validate_feed(spark: SparkSession, book_dir: str, out_dir: str | None = None,
+def validate_feed(spark: SparkSession, book_dir: str, out_dir: str | None = None, feed_dir: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Validate the request stream; one row per distinct request with its kind and reason."""
     out = out_dir or run_dir(spark, "stream_validate")
-    folder, name = _folder_and_name(book_dir)
-    stream = request_stream(spark, folder, name, max_files_per_trigger)
+    stream = _feed(spark, book_dir, feed_dir, max_files_per_trigger)
     tables = [read_table(spark, book_dir, n) for n in ("accounts", "atms", "branches", "loan_book", "user_logins")]
     q = SV.run_validation(spark, stream, *tables, out_dir=out, checkpoint=f"{out}/_checkpoint")
     q.awaitTermination()
@@ -51,10 +53,10 @@ def run_debit_stream(spark: SparkSession, stream: DataFrame, accounts: DataFrame
 
 
 def debit_stream_outcomes(spark: SparkSession, book_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          feed_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Accept or reject every debit of the stream against per-account state."""
     out = out_dir or run_dir(spark, "stream_withdrawals")
-    folder, name = _folder_and_name(book_dir)
-    stream = request_stream(spark, folder, name, max_files_per_trigger)
+    stream = _feed(spark, book_dir, feed_dir, max_files_per_trigger)
     accounts, rate_cards = (read_table(spark, book_dir, n) for n in ("accounts", "rate_cards"))
     run_debit_stream(spark, stream, accounts, rate_cards, out).awaitTermination()
     return read_batches(spark, f"{out}/outcomes", SW.OUTCOME_SCHEMA)
@@ -91,11 +93,13 @@ def close_open_months(spark: SparkSession, feed: DataFrame, loan_book: DataFrame
 
 
 def monthly_late_loans(spark: SparkSession, book_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       feed_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each overdue loan once per calendar month, with the first overdue observation day."""
     out = out_dir or run_dir(spark, "stream_late_loans")
-    folder, name = _folder_and_name(book_dir)
-    stream = request_stream(spark, folder, name, max_files_per_trigger)
+    stream = _feed(spark, book_dir, feed_dir, max_files_per_trigger)
     loans = read_table(spark, book_dir, "loan_book")
     run_late_loan_stream(spark, stream, loans, out).awaitTermination()
-    close_open_months(spark, read_table(spark, book_dir, "channel_requests"), loans, out)
+    feed = (spark.read.schema(stream.schema).parquet(feed_dir) if feed_dir is not None
+            else read_table(spark, book_dir, "channel_requests"))
+    close_open_months(spark, feed, loans, out)
     return read_batches(spark, f"{out}/late_loans", LL.OUTPUT_SCHEMA)

@@ -21,7 +21,7 @@ from ledgerline.schema import MAX_MONTHLY_WITHDRAWALS
 from ledgerline.streaming.feed import distinct_deliveries
 
 OUTCOME_SCHEMA = "request_id bigint, account_id string, accepted boolean, reason string, balance_after decimal(13,2)"
-STATE_SCHEMA = "balance string, count int, month string, last_ts timestamp"
+STATE_SCHEMA = "balance string, count int, month string, last_ts_micros long"
 
 
 def _month(ts: pd.Timestamp) -> str:
@@ -36,7 +36,8 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     if state.exists:
         bal_s, count, month, last_ts = state.get
         balance = Decimal(bal_s)
-        count = None if pd.isna(count) else int(count)
+        count = None if count is None or pd.isna(count) else int(count)
+        last_ts = None if last_ts is None or pd.isna(last_ts) else int(last_ts)
     else:
         balance = rows["open_balance"].iloc[0] if known else None
         balance = Decimal(balance) if balance is not None else None
@@ -50,8 +51,8 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         amount = r.amount
         amount = None if amount is None or (not isinstance(amount, Decimal) and pd.isna(amount)) else Decimal(amount)
         ts = pd.Timestamp(r.ts)
-        if ts.tzinfo is None:
-            ts = ts.tz_localize("UTC")
+        ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
+        ts_micros = ts.value // 1000
         reason = None
         if known and month is None:
             month = _month(ts)
@@ -63,7 +64,7 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             effective = count
             if count is not None and _month(ts) > month:
                 effective = 0
-            if last_ts is not None and ts < last_ts:
+            if last_ts is not None and ts_micros < last_ts:
                 reason = "late"
             elif balance - amount < 0:
                 reason = "C17"
@@ -75,10 +76,10 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
                 balance = balance - amount
                 count = None if effective is None else effective + 1
                 month = _month(ts)
-                last_ts = ts
+                last_ts = ts_micros
         out.append((int(r.request_id), account, reason is None, reason, balance if known else None))
     if known:
-        state.update((str(balance), count, month, None if last_ts is None else last_ts.to_pydatetime()))
+        state.update((str(balance), count, month, last_ts))
     yield pd.DataFrame(out, columns=["request_id", "account_id", "accepted", "reason", "balance_after"])
 
 

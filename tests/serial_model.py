@@ -139,3 +139,42 @@ def serial_repayments(loan_book, requests):
 
 
 ZERO = Decimal("0.00")
+
+
+def serial_stream_debits(accounts, rate_cards, requests):
+    """Debits per sending account in request_id order with a monthly count and a lateness rule."""
+    st = account_state(accounts, rate_cards)
+    month, last_ts = {}, {}
+    seen = {}
+    for r in requests:
+        if r["kind"] in ("transfer", "withdrawal") and r["request_id"] not in seen:
+            seen[r["request_id"]] = r
+    out = {}
+    for rid in sorted(seen):
+        r = seen[rid]
+        a, amt, ts = r["account_id"], r["amount"], r["ts"]
+        m = (ts.year, ts.month)
+        if a in st and a not in month:
+            month[a] = m
+        if amt is None or amt <= 0:
+            reason = "amount"
+        elif a not in st:
+            reason = "C03"
+        else:
+            bal, cnt, mn = st[a]
+            eff = 0 if cnt is not None and m > month[a] else cnt
+            if a in last_ts and ts < last_ts[a]:
+                reason = "late"
+            elif bal - amt < 0:
+                reason = "C17"
+            elif mn is not None and bal - amt < mn:
+                reason = "C08"
+            elif eff is not None and eff + 1 > 5:
+                reason = "C09"
+            else:
+                reason = None
+                st[a] = [bal - amt, None if eff is None else eff + 1, mn]
+                month[a] = m
+                last_ts[a] = ts
+        out[rid] = (a, reason, st[a][0] if a in st else None)
+    return out
