@@ -67,14 +67,13 @@ def with_loan_plan(applications: DataFrame, rate_cards: DataFrame, type_col: str
 def first_parties(parties: DataFrame) -> DataFrame:
     """Each customer's earliest onboarding row by ``received_ts``.
 
-    Computed as a min-by aggregate, which combines map-side, so a customer
-    sent many times never gathers all of its rows into one task.
+    Rows that tie on the earliest time are ordered by their other fields
+    (nulls first), so the pick is deterministic.  Computed as a min over a
+    struct, which combines map-side, so a customer sent many times never
+    gathers all of its rows into one task.
     """
     return parties.groupBy("customer_id").agg(
-        F.min_by(
-            F.struct("party_type", "birth_date", "first_name", "last_name"),
-            F.col("received_ts"),
-        ).alias("p")
+        F.min(F.struct("received_ts", "party_type", "birth_date", "first_name", "last_name")).alias("p")
     ).select("customer_id", "p.party_type", "p.birth_date", "p.first_name", "p.last_name")
 
 

@@ -23,15 +23,16 @@ def merge_by_key(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def latest_versions(parties: DataFrame) -> DataFrame:
     """Per customer: the contact details of the latest record and the number of distinct records."""
     versions = parties.distinct()
+    # Records tied on the latest time are ordered by their contact fields, so the pick is deterministic.
     return versions.groupBy("customer_id").agg(
-        F.max_by(F.struct("address", "phone", "email", "received_ts"), "received_ts").alias("_last"),
+        F.max(F.struct("received_ts", "address", "phone", "email")).alias("_last"),
         F.count(F.lit(1)).cast("int").alias("versions"),
     ).select("customer_id", "_last.address", "_last.phone", "_last.email", "_last.received_ts", "versions")
 
 
 def first_versions(parties: DataFrame) -> DataFrame:
     return parties.groupBy("customer_id").agg(
-        F.min_by(F.struct("address", "phone", "email", "received_ts"), "received_ts").alias("_first")
+        F.min(F.struct("received_ts", "address", "phone", "email")).alias("_first")
     ).select("customer_id", "_first.address", "_first.phone", "_first.email", "_first.received_ts")
 
 

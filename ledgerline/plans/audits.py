@@ -142,8 +142,12 @@ SELECT account_id, reason, {SQLSTATE_COL} FROM (
 """
 CHECK_AGE_ELIGIBILITY_SQL = """
 WITH first_party AS (
-  SELECT customer_id, arg_min(party_type, received_ts) AS party_type, arg_min(birth_date, received_ts) AS birth_date
-  FROM parties GROUP BY customer_id
+  SELECT customer_id, party_type, birth_date FROM (
+    SELECT customer_id, party_type, birth_date,
+           row_number() OVER (PARTITION BY customer_id ORDER BY received_ts, party_type NULLS FIRST,
+                              birth_date NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST) AS n
+    FROM parties)
+  WHERE n = 1
 ), ages AS (
   SELECT customer_id, round((DATE '2024-07-01' - birth_date) / 365.0)::INT AS age
   FROM first_party WHERE party_type = 'individual'

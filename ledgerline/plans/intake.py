@@ -130,3 +130,16 @@ SELECT application_id, channel,
             WHEN channel IS NULL THEN 'channel' END AS reason
 FROM c
 """
+
+
+def _typed_scan_sql() -> str:
+    from ledgerline.schema import BOOK_TABLES, TABLES
+
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count, {len(TABLES[t].fields)}::INT AS column_count "
+        f"FROM {t}"
+        for t in BOOK_TABLES
+    )
+
+
+TYPED_SCAN_SQL = _typed_scan_sql()

@@ -165,10 +165,12 @@ ATM_DETAILS_SQL = "SELECT atm_id FROM atms"
 # Each customer's earliest onboarding row, shared by several queries below.
 _FIRST_PARTY = """
 first_party AS (
-  SELECT customer_id,
-         arg_min(party_type, received_ts) AS party_type,
-         arg_min(birth_date, received_ts) AS birth_date
-  FROM parties GROUP BY customer_id
+  SELECT customer_id, party_type, birth_date FROM (
+    SELECT customer_id, party_type, birth_date,
+           row_number() OVER (PARTITION BY customer_id ORDER BY received_ts, party_type NULLS FIRST,
+                              birth_date NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST) AS n
+    FROM parties)
+  WHERE n = 1
 )"""
 
 ACCOUNT_HOLDERS_SQL = f"""

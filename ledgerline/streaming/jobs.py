@@ -103,3 +103,36 @@ def monthly_late_loans(spark: SparkSession, book_dir: str, out_dir: str | None =
             else read_table(spark, book_dir, "channel_requests"))
     close_open_months(spark, feed, loans, out)
     return read_batches(spark, f"{out}/late_loans", LL.OUTPUT_SCHEMA)
+
+
+STREAM_VALIDATE_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM channel_requests),
+s AS (
+  SELECT request_id, kind, CASE
+    WHEN kind IS NULL OR kind NOT IN ('transfer', 'withdrawal', 'deposit', 'repayment', 'login') THEN 'kind'
+    WHEN (kind = 'transfer' AND (account_id IS NULL OR to_account_id IS NULL OR branch_code IS NULL))
+      OR (kind = 'withdrawal' AND (account_id IS NULL OR atm_id IS NULL))
+      OR (kind = 'deposit' AND account_id IS NULL)
+      OR (kind = 'repayment' AND loan_id IS NULL)
+      OR (kind = 'login' AND (username IS NULL OR secret IS NULL)) THEN 'missing'
+    WHEN kind IN ('transfer', 'withdrawal', 'deposit') AND (amount IS NULL OR amount <= 0) THEN 'amount'
+    WHEN (kind = 'transfer' AND (account_id NOT IN (SELECT account_id FROM accounts)
+                                 OR to_account_id NOT IN (SELECT account_id FROM accounts)
+                                 OR branch_code NOT IN (SELECT branch_code FROM branches)))
+      OR (kind = 'withdrawal' AND (account_id NOT IN (SELECT account_id FROM accounts)
+                                   OR atm_id NOT IN (SELECT atm_id FROM atms)))
+      OR (kind = 'deposit' AND account_id NOT IN (SELECT account_id FROM accounts))
+      OR (kind = 'repayment' AND loan_id NOT IN (SELECT loan_id FROM loan_book))
+      OR (kind = 'login' AND username NOT IN (SELECT username FROM user_logins WHERE username IS NOT NULL))
+      THEN 'C03' END AS reason
+  FROM r
+)
+SELECT request_id, kind, reason FROM s
+"""
+
+STREAM_LATE_LOANS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(timezone('UTC', ts) AS DATE) AS d FROM channel_requests)
+SELECT l.loan_id, l.customer_id, CAST(date_trunc('month', days.d) AS DATE) AS month_start, min(days.d) AS first_seen
+FROM loan_book l JOIN days ON days.d > l.next_due_date
+GROUP BY l.loan_id, l.customer_id, CAST(date_trunc('month', days.d) AS DATE)
+"""

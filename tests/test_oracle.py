@@ -11,10 +11,27 @@ import pytest
 from ledgerline.plans import audits as A
 from ledgerline.plans import intake as N
 from ledgerline.plans import periodic as P
+from ledgerline.plans import postings as T
 from ledgerline.plans import reports as R
 from ledgerline.schema import BOOK_TABLES
+from ledgerline.streaming import jobs as J
 
 CASES = {
+    "typed_scan": (N.scan_report, N.TYPED_SCAN_SQL),
+    "post_deposits": (T.deposit_outcomes, T.POST_DEPOSITS_SQL),
+    "pay_installments": (T.repayment_outcomes, T.PAY_INSTALLMENTS_SQL),
+    "onboard_customers": (T.onboarding_outcomes, T.ONBOARD_CUSTOMERS_SQL),
+    "customer_details": (T.individual_customer_view, T.CUSTOMER_DETAILS_SQL),
+    "open_savings_accounts": (T.savings_account_openings, T.OPEN_SAVINGS_ACCOUNTS_SQL),
+    "open_fixed_deposits": (T.fixed_deposit_openings, T.OPEN_FIXED_DEPOSITS_SQL),
+    "update_rows": (T.customer_merge, T.UPDATE_ROWS_SQL),
+    "delete_cascade": (T.orphan_savings_deletion, T.DELETE_CASCADE_SQL),
+    "apply_for_loans": (T.loan_application_outcomes, T.APPLY_FOR_LOANS_SQL),
+    "record_guarantees": (T.guarantor_table, T.RECORD_GUARANTEES_SQL),
+    "approve_loans": (T.loan_approvals, T.APPROVE_LOANS_SQL),
+    "originate_online_loans": (T.online_loan_outcomes, T.ORIGINATE_ONLINE_LOANS_SQL),
+    "stream_validate": (J.validate_feed, J.STREAM_VALIDATE_SQL),
+    "stream_late_loans": (J.monthly_late_loans, J.STREAM_LATE_LOANS_SQL),
     "rate_card_tables": (R.rate_card_products, R.RATE_CARD_TABLES_SQL),
     "installment_terms": (R.application_installment_terms, R.INSTALLMENT_TERMS_SQL),
     "match_logins": (R.login_attempt_matches, R.MATCH_LOGINS_SQL),
