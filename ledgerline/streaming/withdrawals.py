@@ -24,46 +24,49 @@ OUTCOME_SCHEMA = "request_id bigint, account_id string, accepted boolean, reason
 STATE_SCHEMA = "balance string, count int, month string, last_ts_micros long"
 
 
-def _month(ts: pd.Timestamp) -> str:
-    return f"{ts.year:04d}-{ts.month:02d}"
+def _value(v):
+    """A cell as a plain Python value, with pandas' missing markers as None."""
+    if v is None or (isinstance(v, float) and v != v) or v is pd.NaT:
+        return None
+    return v
 
 
 def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Decide one account's debits of a micro-batch in ascending request_id."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("request_id", kind="stable")
+    chunks = list(batches)
+    rows = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    order = rows["request_id"].to_numpy().argsort(kind="stable")
+    ids = rows["request_id"].to_numpy()[order].tolist()
+    amounts = rows["amount"].to_numpy()[order].tolist()
+    stamps = rows["ts"].to_numpy()[order]
     account = key[0]
-    known = bool(rows["_known"].iloc[0]) if len(rows) else False
+    known = bool(rows["_known"].iloc[0])
     if state.exists:
         bal_s, count, month, last_ts = state.get
         balance = Decimal(bal_s)
-        count = None if count is None or pd.isna(count) else int(count)
-        last_ts = None if last_ts is None or pd.isna(last_ts) else int(last_ts)
+        count = None if _value(count) is None else int(count)
+        last_ts = None if _value(last_ts) is None else int(last_ts)
     else:
-        balance = rows["open_balance"].iloc[0] if known else None
-        balance = Decimal(balance) if balance is not None else None
-        count = rows["open_count"].iloc[0] if known else None
-        count = None if count is None or pd.isna(count) else int(count)
+        balance = Decimal(rows["open_balance"].iloc[0]) if known else None
+        count = _value(rows["open_count"].iloc[0]) if known else None
+        count = None if count is None else int(count)
         month, last_ts = None, None
-    minimum = rows["minimum"].iloc[0] if known else None
-    minimum = None if minimum is None or (not isinstance(minimum, Decimal) and pd.isna(minimum)) else Decimal(minimum)
-    out = []
-    for r in rows.itertuples(index=False):
-        amount = r.amount
-        amount = None if amount is None or (not isinstance(amount, Decimal) and pd.isna(amount)) else Decimal(amount)
-        ts = pd.Timestamp(r.ts)
-        ts = ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
-        ts_micros = ts.value // 1000
+    minimum = _value(rows["minimum"].iloc[0]) if known else None
+    # Event times as UTC microseconds and "YYYY-MM" months.
+    micros = (stamps.astype("datetime64[us]").astype("int64")).tolist()
+    months = pd.DatetimeIndex(stamps).strftime("%Y-%m").tolist()
+    accepted, reasons, balances = [], [], []
+    for rid, amount, ts_micros, ts_month in zip(ids, amounts, micros, months):
+        amount = _value(amount)
         reason = None
         if known and month is None:
-            month = _month(ts)
+            month = ts_month
         if amount is None or amount <= 0:
             reason = "amount"
         elif not known:
             reason = "C03"
         else:
-            effective = count
-            if count is not None and _month(ts) > month:
-                effective = 0
+            effective = 0 if count is not None and ts_month > month else count
             if last_ts is not None and ts_micros < last_ts:
                 reason = "late"
             elif balance - amount < 0:
@@ -75,12 +78,15 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             else:
                 balance = balance - amount
                 count = None if effective is None else effective + 1
-                month = _month(ts)
+                month = ts_month
                 last_ts = ts_micros
-        out.append((int(r.request_id), account, reason is None, reason, balance if known else None))
+        accepted.append(reason is None)
+        reasons.append(reason)
+        balances.append(balance if known else None)
     if known:
         state.update((str(balance), count, month, last_ts))
-    yield pd.DataFrame(out, columns=["request_id", "account_id", "accepted", "reason", "balance_after"])
+    yield pd.DataFrame({"request_id": ids, "account_id": [account] * len(ids), "accepted": accepted,
+                        "reason": reasons, "balance_after": balances})
 
 
 def debit_outcomes(stream: DataFrame, accounts: DataFrame, rate_cards: DataFrame) -> DataFrame:
