@@ -197,3 +197,22 @@ def rate_card_tables(rate_cards: DataFrame) -> DataFrame:
         F.when(kind == "savings", F.col("minimum_balance")).alias("minimum_balance"),
         F.when(kind.isin("fixed_deposit", "loan"), F.col("term")).alias("term"),
     )
+
+
+def guarantor_exposure(loan_applications: DataFrame, loan_book: DataFrame) -> DataFrame:
+    """Per guarantor: applications naming it, how many became loans, and what those loans still owe.
+
+    ``at_cap`` marks guarantors already backing the maximum number of granted
+    loans, whose next branch application the guarantee cap will refuse.
+    """
+    apps = distinct_applications(loan_applications.filter(F.col("guarantor_id").isNotNull())).select(
+        "application_id", "guarantor_id"
+    )
+    owed = loan_book.groupBy("application_id").agg(F.sum("amount").alias("_owed"))
+    joined = apps.join(owed, "application_id", "left")
+    out = joined.groupBy("guarantor_id").agg(
+        F.count(F.lit(1)).alias("applications"),
+        F.count("_owed").alias("granted"),
+        F.coalesce(F.sum("_owed"), F.lit(0)).cast("decimal(13,2)").alias("open_amount"),
+    )
+    return out.withColumn("at_cap", F.col("granted") >= 3)

@@ -239,7 +239,9 @@ def end_of_day_settlement(spark: SparkSession, book_dir: str) -> DataFrame:
 
     Each step starts from the snapshots the previous one wrote.  The new
     accounts, ATMs and loan book, the three logs and one outcomes table are
-    written together under one run folder.
+    written together under one run folder, and a manifest naming them is
+    written last: a run folder without its manifest is incomplete and is
+    ignored, so the published tables change all together or not at all.
     """
     accounts, atms, branches, loans, rate_cards, requests = _t(
         spark, book_dir, "accounts", "atms", "branches", "loan_book", "rate_cards", "channel_requests")
@@ -266,7 +268,11 @@ def end_of_day_settlement(spark: SparkSession, book_dir: str) -> DataFrame:
         .unionByName(wd_out.select("request_id", F.lit("withdrawal").alias("kind"), "accepted", "reason"))
         .unionByName(rp_out.select("request_id", F.lit("repayment").alias("kind"), "accepted", "reason"))
     )
-    return write_snapshot(outcomes, f"{out}/outcomes")
+    published = write_snapshot(outcomes, f"{out}/outcomes")
+    tables = ["accounts", "atms", "loan_book", "transfer_log", "atm_transaction_log", "loan_installment", "outcomes"]
+    manifest = spark.createDataFrame([(t, f"{out}/{t}") for t in tables], "table_name string, path string")
+    write_snapshot(manifest.coalesce(1), f"{out}/manifest")
+    return published
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -323,3 +323,18 @@ SELECT CASE plan_kind WHEN 'savings' THEN 'savings_plan' WHEN 'fixed_deposit' TH
        CASE WHEN plan_kind IN ('fixed_deposit', 'loan') THEN term END AS term
 FROM rate_cards
 """
+
+
+def guarantor_exposure_report(spark: SparkSession, book_dir: str) -> DataFrame:
+    apps, loans = _t(spark, book_dir, "loan_applications", "loan_book")
+    return R.guarantor_exposure(apps, loans)
+
+
+GUARANTOR_EXPOSURE_SQL = """
+WITH apps AS (SELECT DISTINCT application_id, guarantor_id FROM loan_applications WHERE guarantor_id IS NOT NULL),
+owed AS (SELECT application_id, sum(amount) AS owed FROM loan_book GROUP BY application_id)
+SELECT a.guarantor_id, count(*)::BIGINT AS applications, count(o.owed)::BIGINT AS granted,
+       CAST(coalesce(sum(o.owed), 0) AS DECIMAL(13,2)) AS open_amount, count(o.owed) >= 3 AS at_cap
+FROM apps a LEFT JOIN owed o ON o.application_id = a.application_id
+GROUP BY a.guarantor_id
+"""
