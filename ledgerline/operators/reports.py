@@ -216,3 +216,35 @@ def guarantor_exposure(loan_applications: DataFrame, loan_book: DataFrame) -> Da
         F.coalesce(F.sum("_owed"), F.lit(0)).cast("decimal(13,2)").alias("open_amount"),
     )
     return out.withColumn("at_cap", F.col("granted") >= 3)
+
+
+def account_activity(accounts: DataFrame, channel_requests: DataFrame) -> DataFrame:
+    """Per account: how often the request feed names it, by role, and when it was first and last named.
+
+    Counts distinct requests (a repeated delivery counts once): transfers
+    sent and received, ATM withdrawals and deposits.  ``dormant`` marks
+    accounts the feed never names.  Counts are partial aggregates, so a very
+    busy account is summed map-side like any other.
+    """
+    reqs = channel_requests.filter(F.col("kind").isin("transfer", "withdrawal", "deposit")).dropDuplicates(
+        ["request_id"]
+    )
+    named = reqs.select("account_id", "kind", "ts", F.lit("from").alias("side")).unionByName(
+        reqs.filter(F.col("kind") == "transfer").select(
+            F.col("to_account_id").alias("account_id"), "kind", "ts", F.lit("to").alias("side"))
+    ).filter(F.col("account_id").isNotNull())
+    per = named.groupBy("account_id").agg(
+        F.count(F.when((F.col("kind") == "transfer") & (F.col("side") == "from"), F.lit(1))).alias("transfers_sent"),
+        F.count(F.when((F.col("kind") == "transfer") & (F.col("side") == "to"), F.lit(1))).alias("transfers_received"),
+        F.count(F.when(F.col("kind") == "withdrawal", F.lit(1))).alias("withdrawals"),
+        F.count(F.when(F.col("kind") == "deposit", F.lit(1))).alias("deposits"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    out = accounts.select("account_id").join(per, "account_id", "left")
+    counts = ["transfers_sent", "transfers_received", "withdrawals", "deposits"]
+    for c in counts:
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    return out.withColumn("dormant", F.col("first_ts").isNull()).select(
+        "account_id", *counts, "first_ts", "last_ts", "dormant"
+    )

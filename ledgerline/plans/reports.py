@@ -338,3 +338,33 @@ SELECT a.guarantor_id, count(*)::BIGINT AS applications, count(o.owed)::BIGINT A
 FROM apps a LEFT JOIN owed o ON o.application_id = a.application_id
 GROUP BY a.guarantor_id
 """
+
+
+def account_activity_report(spark: SparkSession, book_dir: str) -> DataFrame:
+    accounts, requests = _t(spark, book_dir, "accounts", "channel_requests")
+    return R.account_activity(accounts, requests)
+
+
+ACCOUNT_ACTIVITY_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (request_id) request_id, kind, account_id, to_account_id, ts FROM channel_requests
+  WHERE kind IN ('transfer', 'withdrawal', 'deposit')
+), named AS (
+  SELECT account_id, kind, ts, 'from' AS side FROM r WHERE account_id IS NOT NULL
+  UNION ALL
+  SELECT to_account_id, kind, ts, 'to' FROM r WHERE kind = 'transfer' AND to_account_id IS NOT NULL
+), per AS (
+  SELECT account_id,
+         count(*) FILTER (WHERE kind = 'transfer' AND side = 'from') AS transfers_sent,
+         count(*) FILTER (WHERE kind = 'transfer' AND side = 'to') AS transfers_received,
+         count(*) FILTER (WHERE kind = 'withdrawal') AS withdrawals,
+         count(*) FILTER (WHERE kind = 'deposit') AS deposits,
+         min(ts) AS first_ts, max(ts) AS last_ts
+  FROM named GROUP BY account_id
+)
+SELECT a.account_id, coalesce(p.transfers_sent, 0)::BIGINT AS transfers_sent,
+       coalesce(p.transfers_received, 0)::BIGINT AS transfers_received,
+       coalesce(p.withdrawals, 0)::BIGINT AS withdrawals, coalesce(p.deposits, 0)::BIGINT AS deposits,
+       p.first_ts, p.last_ts, p.first_ts IS NULL AS dormant
+FROM accounts a LEFT JOIN per p ON p.account_id = a.account_id
+"""

@@ -52,6 +52,7 @@ CASES = {
     "product_rates": (R.product_rate_lookup, R.PRODUCT_RATES_SQL),
     "filter_rows": (R.savings_accounts_at_risk, R.FILTER_ROWS_SQL),
     "guarantor_exposure": (R.guarantor_exposure_report, R.GUARANTOR_EXPOSURE_SQL),
+    "account_activity": (R.account_activity_report, R.ACCOUNT_ACTIVITY_SQL),
     "branch_details": (R.branch_directory, R.BRANCH_DETAILS_SQL),
     "account_details": (R.account_directory, R.ACCOUNT_DETAILS_SQL),
     "login_details": (R.login_directory, R.LOGIN_DETAILS_SQL),
