@@ -40,3 +40,17 @@ def term_days(start: Column, end: Column) -> Column:
 def installment_count(start: Column, end: Column) -> Column:
     """Number of 30-day installments in a term: ``floor((days + 15) / 30)``."""
     return F.floor((term_days(start, end) + F.lit(INSTALLMENT_DAYS // 2)) / F.lit(INSTALLMENT_DAYS)).cast("int")
+
+
+MICROS_PER_DAY = 86_400_000_000
+EPOCH = dt.date(1970, 1, 1)
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_add(F.lit(EPOCH), F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight(d: Column) -> Column:
+    """The instant a date starts in UTC, whatever the session time zone."""
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * F.lit(86_400))

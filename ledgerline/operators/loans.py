@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import as_date, installment_count, next_period
+from ledgerline.functions.dates import as_date, installment_count, next_period, utc_midnight
 from ledgerline.functions.money import priced_principal, split_evenly
 from ledgerline.operators.keyed import DEFAULT_BUCKET_WIDTH, continue_ids, running_totals
 from ledgerline.operators.lookups import flag_membership, known_keys, with_loan_plan
@@ -129,7 +129,7 @@ def approve_loans(loan_applications: DataFrame, loan_book: DataFrame, parties: D
     gives no installment ('term'); the amount or installment is negative (C14).
     """
     applied = apply_for_loans(loan_applications, parties, rate_cards, width=width)
-    cutoff = F.to_timestamp(F.date_add(as_date(as_of), 1))
+    cutoff = utc_midnight(F.date_add(as_date(as_of), 1))
     req = branch_applications(loan_applications).filter(F.col("approved_ts") < cutoff)
     req = req.join(applied.outcomes.select("application_id", F.col("accepted").alias("_applied")), "application_id",
                    "left")

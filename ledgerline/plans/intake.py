@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date
 from ledgerline.plans.audits import quarantine_rows
 from ledgerline.schema import LOAN_TYPES, REQUEST_KINDS, REQUEST_NEEDS
 from ledgerline.session import run_dir
@@ -43,7 +44,7 @@ def shaped_requests(requests: DataFrame) -> DataFrame:
     """Distinct requests with their UTC date and shape reason (null when well formed)."""
     return (
         requests.dropDuplicates(["request_id"])
-        .withColumn("ts_date", F.to_date(F.col("ts")))
+        .withColumn("ts_date", utc_date(F.col("ts")))
         .withColumn("reason", request_shape_reason())
     )
 

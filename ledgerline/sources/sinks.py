@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date
+
 
 def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet snapshot at ``path`` and return it read back."""
@@ -50,7 +52,7 @@ def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | N
         fresh = fresh.join(stored, key, "left_anti")
     parts = list(partition_by)
     if date_col is not None:
-        fresh = fresh.withColumn(f"{date_col}_date", F.to_date(F.col(date_col)))
+        fresh = fresh.withColumn(f"{date_col}_date", utc_date(F.col(date_col)))
         parts.append(f"{date_col}_date")
     if parts:
         # One task per partition value where it is small; AQE splits a hot day into several.
@@ -59,8 +61,3 @@ def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | N
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(log_path)
-
-
-def read_log(spark, log_path: str, columns: list[str]) -> DataFrame:
-    """The stored log at ``log_path`` with the given columns."""
-    return spark.read.parquet(log_path).select(*columns)

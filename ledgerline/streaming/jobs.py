@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date
 from ledgerline.session import run_dir
 from ledgerline.sources.book import read_table, table_path
 from ledgerline.streaming import late_loans as LL
@@ -85,7 +86,7 @@ def close_open_months(spark: SparkSession, feed: DataFrame, loan_book: DataFrame
     """
     emitted = read_batches(spark, f"{out_dir}/closed_months", LL.MONTH_SCHEMA).select("month_start")
     months = (
-        feed.select(F.to_date("ts").alias("day"), F.trunc(F.to_date("ts"), "month").alias("month_start"))
+        feed.select(utc_date(F.col("ts")).alias("day"), F.trunc(utc_date(F.col("ts")), "month").alias("month_start"))
         .groupBy("month_start").agg(F.array_sort(F.collect_set("day")).alias("days"))
         .join(emitted, "month_start", "left_anti")
     )

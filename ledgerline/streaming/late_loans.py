@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date, utc_midnight
+
 # Rows trail by at most about 40 days, which can span two month boundaries.
 MONTH_DELAY = "70 days"
 
@@ -22,12 +24,14 @@ OUTPUT_SCHEMA = "loan_id bigint, customer_id string, month_start date, first_see
 
 def observed_months(stream: DataFrame) -> DataFrame:
     """Per calendar month, the distinct observation days; emitted once the month is closed."""
-    days = stream.select(F.to_date("ts").alias("day"), F.date_trunc("month", F.col("ts")).alias("month_ts"))
+    day = utc_date(F.col("ts"))
+    days = stream.select(day.alias("day"), utc_midnight(F.trunc(day, "month")).alias("month_ts"))
     return (
         days.withWatermark("month_ts", MONTH_DELAY)
         .groupBy("month_ts")
         .agg(F.array_sort(F.collect_set("day")).alias("days"))
-        .select(F.to_date("month_ts").alias("month_start"), "days")
+        .select(F.array_min("days").alias("_first"), "days")
+        .select(F.trunc("_first", "month").alias("month_start"), "days")
     )
 
 

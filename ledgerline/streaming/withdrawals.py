@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ledgerline.functions.dates import utc_date
 from ledgerline.operators.settlement import accounts_with_minimum
 from ledgerline.schema import MAX_MONTHLY_WITHDRAWALS
 from ledgerline.streaming.feed import distinct_deliveries
@@ -38,7 +39,8 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     order = rows["request_id"].to_numpy().argsort(kind="stable")
     ids = rows["request_id"].to_numpy()[order].tolist()
     amounts = rows["amount"].to_numpy()[order].tolist()
-    stamps = rows["ts"].to_numpy()[order]
+    micros = rows["ts_micros"].to_numpy()[order].tolist()
+    months = rows["ts_month"].to_numpy()[order].tolist()
     account = key[0]
     known = bool(rows["_known"].iloc[0])
     if state.exists:
@@ -52,9 +54,6 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         count = None if count is None else int(count)
         month, last_ts = None, None
     minimum = _value(rows["minimum"].iloc[0]) if known else None
-    # Event times as UTC microseconds and "YYYY-MM" months.
-    micros = (stamps.astype("datetime64[us]").astype("int64")).tolist()
-    months = pd.DatetimeIndex(stamps).strftime("%Y-%m").tolist()
     accepted, reasons, balances = [], [], []
     for rid, amount, ts_micros, ts_month in zip(ids, amounts, micros, months):
         amount = _value(amount)
@@ -96,7 +95,12 @@ def debit_outcomes(stream: DataFrame, accounts: DataFrame, rate_cards: DataFrame
         "account_id", F.col("balance").alias("open_balance"), F.col("withdrawal_count").alias("open_count"),
         "minimum", F.lit(True).alias("_known"),
     )
-    joined = debits.select("request_id", "ts", "account_id", "amount").join(snap, "account_id", "left")
+    # Event time as UTC microseconds and UTC month, independent of the session time zone.
+    timed = debits.select(
+        "request_id", "account_id", "amount", F.unix_micros("ts").alias("ts_micros"),
+        F.date_format(utc_date(F.col("ts")), "yyyy-MM").alias("ts_month"),
+    )
+    joined = timed.join(snap, "account_id", "left")
     joined = joined.withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
     return joined.groupBy("account_id").applyInPandasWithState(
         decide_debits, OUTCOME_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
