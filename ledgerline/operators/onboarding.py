@@ -23,6 +23,7 @@ class OnboardingResult:
     individuals: DataFrame
     organizations: DataFrame
     quarantine: DataFrame
+    accepted_rows: DataFrame
 
 
 def onboarding_reason(as_of: dt.date | str):
@@ -90,7 +91,8 @@ def onboard_customers(parties: DataFrame, as_of: dt.date | str) -> OnboardingRes
         "customer_id", F.col("org_name").alias("name")
     )
     quarantine = decided.filter(~F.col("accepted")).drop("_first", "_stateless", "accepted")
-    return OnboardingResult(outcomes, customers, individuals, organizations, quarantine)
+    return OnboardingResult(outcomes, customers, individuals, organizations, quarantine,
+                            ok.select(*parties.columns))
 
 
 @dataclass

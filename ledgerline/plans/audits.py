@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.onboarding import onboard_customers
 from ledgerline.rules import checks as C
 from ledgerline.rules import structure as S
 from ledgerline.schema import BOOK_TABLES, TABLES
@@ -243,7 +244,9 @@ def quarantine_rows(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT
     """Every table rule over the whole book, as one table of rejected rows with reasons.
 
     Columns: table_name, key_value, reason, sqlstate, detail.  Structural
-    rules (C01 to C03) and the value rules each contribute their failures.
+    rules (C01 to C03) and the value rules each contribute their failures;
+    for re-sent parties, records after a customer's first valid one are
+    rejected with C02 (detail: the record's received_ts).
     """
     book = load_book(spark, book_dir)
     rows = []
@@ -260,12 +263,16 @@ def quarantine_rows(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT
     schema = S.check_schema(book)
     rows.append(schema.select("table_name", "key_value", "reason", F.lit("45000").alias("sqlstate"),
                               F.concat_ws(":", "column_name", "detail").alias("detail")))
-    keys = S.check_primary_keys(book).filter(F.col("distinct_rows") > 1)
+    # Re-sent parties are judged by the onboarding rules below: the first valid record stands.
+    keys = S.check_primary_keys(book).filter((F.col("distinct_rows") > 1) & (F.col("table_name") != "parties"))
     rows.append(keys.select("table_name", "key_value", F.lit("C02").alias("reason"), F.lit("45000").alias("sqlstate"),
                             F.concat(F.lit("rows:"), F.col("row_count").cast("string")).alias("detail")))
     refs = S.check_foreign_keys(book)
     rows.append(refs.select("table_name", F.col("value").alias("key_value"), F.lit("C03").alias("reason"),
                             F.lit("45000").alias("sqlstate"), F.col("column_name").alias("detail")))
+    onboarding = onboard_customers(book["parties"], as_of).outcomes.filter(F.col("reason") == "C02")
+    rows.append(onboarding.select(F.lit("parties").alias("table_name"), F.col("customer_id").alias("key_value"),
+                                  "reason", "sqlstate", F.col("received_ts").cast("string").alias("detail")))
     add(C.check_fd_types(book["rate_cards"]), "rate_cards", "plan_code")
     add(C.check_savings_plans(book["rate_cards"]), "rate_cards", "plan_code")
     add(C.check_loan_plans(book["rate_cards"]), "rate_cards", "plan_code")

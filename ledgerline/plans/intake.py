@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date
+from ledgerline.operators.onboarding import onboard_customers
 from ledgerline.plans.audits import quarantine_rows
 from ledgerline.schema import LOAN_TYPES, REQUEST_KINDS, REQUEST_NEEDS
 from ledgerline.session import run_dir
@@ -89,16 +90,20 @@ def ingest_applications(spark: SparkSession, book_dir: str, out_dir: str | None
 def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run every table rule over the book; publish accepted rows per table and one quarantine table.
 
-    A row is accepted when no rule names its table and key.  Returns the
-    quarantine table as written.
+    A row is accepted when no rule names its table and key; a party record is
+    accepted when onboarding accepts it (its customer's first valid record).
+    Returns the quarantine table as written.
     """
     out = run_dir(spark, "validate_book")
     quarantine = write_snapshot(quarantine_rows(spark, book_dir, as_of), f"{out}/quarantine")
     book = load_book(spark, book_dir)
     for name, df in book.items():
-        key = df.columns[0]
-        rejected = quarantine.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k")).distinct()
-        accepted = df.join(rejected, F.col(key).cast("string") == F.col("_k"), "left_anti")
+        if name == "parties":
+            accepted = onboard_customers(df, as_of).accepted_rows
+        else:
+            key = df.columns[0]
+            rejected = quarantine.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k"))
+            accepted = df.join(rejected.distinct(), F.col(key).cast("string") == F.col("_k"), "left_anti")
         write_snapshot(accepted, f"{out}/accepted/{name}")
     return quarantine
 

@@ -70,3 +70,16 @@ def test_append_twice_adds_once(spark, sf001):
     log = postings.transfer_log_appends(spark, sf001)
     ids = [r.request_id for r in log.collect()]
     assert len(ids) == len(set(ids)) and ids
+
+
+def test_validated_book_keeps_each_first_valid_party(spark, odd):
+    quarantine = intake.validated_book(spark, odd)
+    run = quarantine.inputFiles()[0].split("/quarantine/")[0]
+    parties = spark.read.parquet(f"{run}/accepted/parties")
+    assert parties.count() == parties.select("customer_id").distinct().count() > 0
+    resent = quarantine.filter("table_name = 'parties' AND reason = 'C02'")
+    assert resent.count() > 0
+    assert resent.join(parties, resent.key_value == parties.customer_id, "left_semi").count() == resent.count()
+    accounts = spark.read.parquet(f"{run}/accepted/accounts")
+    flagged = quarantine.filter("table_name = 'accounts'").select(F.col("key_value").alias("account_id"))
+    assert accounts.join(flagged, "account_id", "left_semi").count() == 0
