@@ -124,6 +124,9 @@ def approve_loans(loan_applications: DataFrame, loan_book: DataFrame, parties: D
                   as_of: dt.date | str, width: int = DEFAULT_BUCKET_WIDTH) -> ApprovalResult:
     """Turn applications approved by ``as_of`` into loans, once per application.
 
+    Returns the outcomes, the stored application table with this run's
+    approvals marked, and the new loan-book rows.
+
     Checks, first failing wins: the application was not accepted when applied
     for ('not_applied'); it already has a loan ('already_approved'); its term
     gives no installment ('term'); the amount or installment is negative (C14).
@@ -154,7 +157,11 @@ def approve_loans(loan_applications: DataFrame, loan_book: DataFrame, parties: D
     )
     approved = decided.filter(ok)
     new_loans = new_loan_rows(approved, loan_book, width)
-    return ApprovalResult(outcomes, approved.select("application_id", F.lit(True).alias("approved")), new_loans)
+    marked = approved.select("application_id", F.lit(True).alias("_now"))
+    stored = applied.applications.join(marked, "application_id", "left").withColumn(
+        "approved", F.coalesce(F.col("_now"), F.col("approved"))
+    ).drop("_now")
+    return ApprovalResult(outcomes, stored, new_loans)
 
 
 def max_loan_id(loan_book: DataFrame) -> int:
