@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,7 +98,9 @@ def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_
     out = run_dir(spark, "validate_book")
     quarantine = write_snapshot(quarantine_rows(spark, book_dir, as_of), f"{out}/quarantine")
     book = load_book(spark, book_dir)
-    for name, df in book.items():
+
+    def publish(name: str) -> None:
+        df = book[name]
         if name == "parties":
             accepted = onboard_customers(df, as_of).accepted_rows
         else:
@@ -105,6 +108,10 @@ def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_
             rejected = quarantine.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k"))
             accepted = df.join(rejected.distinct(), F.col(key).cast("string") == F.col("_k"), "left_anti")
         write_snapshot(accepted, f"{out}/accepted/{name}")
+
+    # The twelve writes are independent jobs; submitting them together keeps the executors busy.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(publish, book))
     return quarantine
 
 

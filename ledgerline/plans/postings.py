@@ -9,6 +9,7 @@ outcomes.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from ledgerline.operators import tables as T
 from ledgerline.operators import views as V
 from ledgerline.session import run_dir
 from ledgerline.sources.book import read_table
-from ledgerline.sources.sinks import append_new_rows, write_snapshot
+from ledgerline.sources.sinks import append_new_rows, write_snapshot, write_snapshots
 
 DEFAULT_AS_OF = dt.date(2024, 7, 1)
 DEFAULT_APPROVAL_DAY = dt.date(2024, 4, 1)
@@ -33,7 +34,9 @@ def _t(spark: SparkSession, book_dir: str, *names: str) -> list[DataFrame]:
 def _write_all(out: str, tables: dict[str, DataFrame], partition_by: dict[str, tuple[str, ...]] | None = None
                ) -> dict[str, DataFrame]:
     parts = partition_by or {}
-    return {name: write_snapshot(df, f"{out}/{name}", parts.get(name, ())) for name, df in tables.items()}
+    if any(parts.values()):
+        return {name: write_snapshot(df, f"{out}/{name}", parts.get(name, ())) for name, df in tables.items()}
+    return write_snapshots({name: (df, f"{out}/{name}") for name, df in tables.items()})
 
 
 # ---------------------------------------------------------------- customers and accounts
@@ -246,22 +249,34 @@ def end_of_day_settlement(spark: SparkSession, book_dir: str) -> DataFrame:
     accounts, atms, branches, loans, rate_cards, requests = _t(
         spark, book_dir, "accounts", "atms", "branches", "loan_book", "rate_cards", "channel_requests")
     out = run_dir(spark, "daily_settlement")
-    deposits = S.post_deposits(accounts, rate_cards, requests)
-    dep_out = write_snapshot(deposits.outcomes, f"{out}/steps/deposit_outcomes")
-    acc1 = write_snapshot(deposits.accounts, f"{out}/steps/accounts_after_deposits")
-    transfers = S.post_transfers(acc1, branches, rate_cards, requests)
-    tr_out = write_snapshot(transfers.outcomes, f"{out}/steps/transfer_outcomes")
-    acc2 = write_snapshot(transfers.accounts, f"{out}/steps/accounts_after_transfers")
-    write_snapshot(transfers.log, f"{out}/transfer_log")
-    cash = S.post_atm_withdrawals(acc2, atms, rate_cards, requests)
-    wd_out = write_snapshot(cash.outcomes, f"{out}/steps/withdrawal_outcomes")
-    write_snapshot(cash.accounts, f"{out}/accounts")
-    write_snapshot(cash.atms, f"{out}/atms")
-    write_snapshot(cash.log, f"{out}/atm_transaction_log")
-    repay = S.pay_installments(loans, requests)
-    rp_out = write_snapshot(repay.outcomes, f"{out}/steps/repayment_outcomes")
-    write_snapshot(repay.loan_book, f"{out}/loan_book")
-    write_snapshot(repay.installments, f"{out}/loan_installment")
+
+    def account_chain() -> tuple[DataFrame, DataFrame, DataFrame]:
+        deposits = S.post_deposits(accounts, rate_cards, requests)
+        step = write_snapshots({"dep": (deposits.outcomes, f"{out}/steps/deposit_outcomes"),
+                                "acc": (deposits.accounts, f"{out}/steps/accounts_after_deposits")})
+        transfers = S.post_transfers(step["acc"], branches, rate_cards, requests)
+        moved = write_snapshots({"tr": (transfers.outcomes, f"{out}/steps/transfer_outcomes"),
+                                 "acc": (transfers.accounts, f"{out}/steps/accounts_after_transfers"),
+                                 "log": (transfers.log, f"{out}/transfer_log")})
+        cash = S.post_atm_withdrawals(moved["acc"], atms, rate_cards, requests)
+        done = write_snapshots({"wd": (cash.outcomes, f"{out}/steps/withdrawal_outcomes"),
+                                "acc": (cash.accounts, f"{out}/accounts"), "atms": (cash.atms, f"{out}/atms"),
+                                "log": (cash.log, f"{out}/atm_transaction_log")})
+        return step["dep"], moved["tr"], done["wd"]
+
+    def loan_chain() -> DataFrame:
+        repay = S.pay_installments(loans, requests)
+        done = write_snapshots({"rp": (repay.outcomes, f"{out}/steps/repayment_outcomes"),
+                                "book": (repay.loan_book, f"{out}/loan_book"),
+                                "log": (repay.installments, f"{out}/loan_installment")})
+        return done["rp"]
+
+    # Repayments touch only the loan book, so they settle alongside the account chain.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        accounts_side = pool.submit(account_chain)
+        loans_side = pool.submit(loan_chain)
+        dep_out, tr_out, wd_out = accounts_side.result()
+        rp_out = loans_side.result()
     outcomes = (
         dep_out.select("request_id", F.lit("deposit").alias("kind"), "accepted", "reason")
         .unionByName(tr_out.select("request_id", F.lit("transfer").alias("kind"), "accepted", "reason"))

@@ -6,6 +6,8 @@ read back, which also cuts the lineage of the plan that produced it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ def write_snapshot(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     )
 
 
+def write_snapshots(tables: dict[str, tuple[DataFrame, str]], parallelism: int = 4) -> dict[str, DataFrame]:
+    """Write independent snapshots (name -> (DataFrame, path)) as concurrent jobs; return them read back."""
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+        futures = {name: pool.submit(write_snapshot, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _existing(spark, path: str, key: str) -> DataFrame | None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
