@@ -248,3 +248,31 @@ def account_activity(accounts: DataFrame, channel_requests: DataFrame) -> DataFr
     return out.withColumn("dormant", F.col("first_ts").isNull()).select(
         "account_id", *counts, "first_ts", "last_ts", "dormant"
     )
+
+
+def branch_summary(branches: DataFrame, accounts: DataFrame, atms: DataFrame, channel_requests: DataFrame) -> DataFrame:
+    """Per branch: its accounts and their balances, its ATMs and their cash, and transfers routed through it.
+
+    Each side is a partial aggregate by branch code joined to the (fixed-size)
+    branch directory, so no branch's rows meet in one task.
+    """
+    acc = accounts.groupBy("branch_code").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count("account_type").alias("savings_accounts"),
+        F.sum("balance").cast("decimal(18,2)").alias("total_balance"),
+    )
+    machines = atms.groupBy("branch_code").agg(
+        F.count(F.lit(1)).alias("atms"), F.sum("cash").cast("decimal(18,2)").alias("atm_cash")
+    )
+    routed = (
+        channel_requests.filter(F.col("kind") == "transfer").select("request_id", "branch_code").distinct()
+        .groupBy("branch_code").agg(F.count(F.lit(1)).alias("transfer_requests"))
+    )
+    out = branches.select("branch_code", "name")
+    for part in (acc, machines, routed):
+        out = out.join(part, "branch_code", "left")
+    for c in ("accounts", "savings_accounts", "atms", "transfer_requests"):
+        out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
+    return out.withColumn("total_balance", F.coalesce(F.col("total_balance"), F.lit(0).cast("decimal(18,2)"))).select(
+        "branch_code", "name", "accounts", "savings_accounts", "total_balance", "atms", "atm_cash", "transfer_requests"
+    )

@@ -368,3 +368,30 @@ SELECT a.account_id, coalesce(p.transfers_sent, 0)::BIGINT AS transfers_sent,
        p.first_ts, p.last_ts, p.first_ts IS NULL AS dormant
 FROM accounts a LEFT JOIN per p ON p.account_id = a.account_id
 """
+
+
+def branch_summary_report(spark: SparkSession, book_dir: str) -> DataFrame:
+    branches, accounts, atms, requests = _t(spark, book_dir, "branches", "accounts", "atms", "channel_requests")
+    return R.branch_summary(branches, accounts, atms, requests)
+
+
+BRANCH_SUMMARY_SQL = """
+WITH acc AS (
+  SELECT branch_code, count(*) AS accounts, count(account_type) AS savings_accounts,
+         CAST(sum(balance) AS DECIMAL(18,2)) AS total_balance
+  FROM accounts GROUP BY branch_code
+), machines AS (
+  SELECT branch_code, count(*) AS atms, CAST(sum(cash) AS DECIMAL(18,2)) AS atm_cash FROM atms GROUP BY branch_code
+), routed AS (
+  SELECT branch_code, count(*) AS transfer_requests
+  FROM (SELECT DISTINCT request_id, branch_code FROM channel_requests WHERE kind = 'transfer')
+  GROUP BY branch_code
+)
+SELECT b.branch_code, b.name, coalesce(a.accounts, 0)::BIGINT AS accounts,
+       coalesce(a.savings_accounts, 0)::BIGINT AS savings_accounts,
+       coalesce(a.total_balance, CAST(0 AS DECIMAL(18,2))) AS total_balance,
+       coalesce(m.atms, 0)::BIGINT AS atms, m.atm_cash, coalesce(r.transfer_requests, 0)::BIGINT AS transfer_requests
+FROM branches b LEFT JOIN acc a ON a.branch_code = b.branch_code
+LEFT JOIN machines m ON m.branch_code = b.branch_code
+LEFT JOIN routed r ON r.branch_code = b.branch_code
+"""

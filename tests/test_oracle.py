@@ -53,6 +53,7 @@ CASES = {
     "filter_rows": (R.savings_accounts_at_risk, R.FILTER_ROWS_SQL),
     "guarantor_exposure": (R.guarantor_exposure_report, R.GUARANTOR_EXPOSURE_SQL),
     "account_activity": (R.account_activity_report, R.ACCOUNT_ACTIVITY_SQL),
+    "branch_summary": (R.branch_summary_report, R.BRANCH_SUMMARY_SQL),
     "branch_details": (R.branch_directory, R.BRANCH_DETAILS_SQL),
     "account_details": (R.account_directory, R.ACCOUNT_DETAILS_SQL),
     "login_details": (R.login_directory, R.LOGIN_DETAILS_SQL),

@@ -73,3 +73,21 @@ def test_per_key_running_totals_are_not_single_partition(spark, sf001):
     for df in (S.post_deposits(book["accounts"], book["rate_cards"], book["channel_requests"]).outcomes,
                S.pay_installments(book["loan_book"], book["channel_requests"]).outcomes):
         assert "SinglePartition" not in plan_text(df)
+
+
+def test_fold_partitions_are_fixed_so_groups_stay_whole(spark, sf001):
+    """The fold needs each (key, bucket) group whole in one partition: an explicit count keeps AQE off them."""
+    from pyspark.sql import functions as F
+
+    from ledgerline.operators.fold import fold_legs
+    from ledgerline.operators.settlement import TRANSFER_FOLD
+
+    legs = spark.createDataFrame(
+        [(1, "A1", "D", 100, 1000, 0, True, False, 0, True, 0, 0)],
+        "seq long, account_id string, role string, amt long, open_bal long, open_cnt long, has_cnt boolean, "
+        "has_min boolean, min_c long, other_ok boolean, delta_bal long, delta_cnt long",
+    ).withColumn("s_prev", F.lit(True)).withColumn("r_prev", F.lit(True))
+    out = fold_legs(legs, TRANSFER_FOLD)
+    text = plan_text(out)
+    assert "REPARTITION_BY_NUM" in text
+    assert out.collect()[0].bal_after == 900
