@@ -276,3 +276,18 @@ def branch_summary(branches: DataFrame, accounts: DataFrame, atms: DataFrame, ch
     return out.withColumn("total_balance", F.coalesce(F.col("total_balance"), F.lit(0).cast("decimal(18,2)"))).select(
         "branch_code", "name", "accounts", "savings_accounts", "total_balance", "atms", "atm_cash", "transfer_requests"
     )
+
+
+def loan_portfolio(loan_book: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per loan type: loans, what they still owe, and how many are overdue on ``as_of`` and for how much.
+
+    A loan is overdue when ``as_of`` is after its next installment date,
+    whatever it still owes (the arrears rule).
+    """
+    late = as_date(as_of) > F.col("next_due_date")
+    return loan_book.groupBy(F.trim(F.col("loan_type")).alias("loan_type")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum("amount").cast("decimal(18,2)").alias("owed"),
+        F.count(F.when(late, F.lit(1))).alias("overdue_loans"),
+        F.coalesce(F.sum(F.when(late, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("overdue_owed"),
+    )

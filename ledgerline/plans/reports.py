@@ -395,3 +395,20 @@ FROM branches b LEFT JOIN acc a ON a.branch_code = b.branch_code
 LEFT JOIN machines m ON m.branch_code = b.branch_code
 LEFT JOIN routed r ON r.branch_code = b.branch_code
 """
+
+
+DEFAULT_PORTFOLIO_DAY = dt.date(2024, 1, 1)
+
+
+def loan_portfolio_report(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_PORTFOLIO_DAY) -> DataFrame:
+    (loans,) = _t(spark, book_dir, "loan_book")
+    return R.loan_portfolio(loans, as_of)
+
+
+LOAN_PORTFOLIO_SQL = """
+SELECT trim(loan_type) AS loan_type, count(*)::BIGINT AS loans, CAST(sum(amount) AS DECIMAL(18,2)) AS owed,
+       count(*) FILTER (WHERE DATE '2024-01-01' > next_due_date)::BIGINT AS overdue_loans,
+       CAST(coalesce(sum(amount) FILTER (WHERE DATE '2024-01-01' > next_due_date), 0) AS DECIMAL(18,2))
+         AS overdue_owed
+FROM loan_book GROUP BY trim(loan_type)
+"""

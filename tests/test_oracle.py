@@ -54,6 +54,7 @@ CASES = {
     "guarantor_exposure": (R.guarantor_exposure_report, R.GUARANTOR_EXPOSURE_SQL),
     "account_activity": (R.account_activity_report, R.ACCOUNT_ACTIVITY_SQL),
     "branch_summary": (R.branch_summary_report, R.BRANCH_SUMMARY_SQL),
+    "loan_portfolio": (R.loan_portfolio_report, R.LOAN_PORTFOLIO_SQL),
     "branch_details": (R.branch_directory, R.BRANCH_DETAILS_SQL),
     "account_details": (R.account_directory, R.ACCOUNT_DETAILS_SQL),
     "login_details": (R.login_directory, R.LOGIN_DETAILS_SQL),
