@@ -34,6 +34,12 @@ def write_snapshots(tables: dict[str, tuple[DataFrame, str]], parallelism: int =
         return {name: f.result() for name, f in futures.items()}
 
 
+def drop_snapshot(spark, path: str) -> None:
+    """Delete a snapshot that the calling job wrote itself and has since replaced."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _existing(spark, path: str, key: str) -> DataFrame | None:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
