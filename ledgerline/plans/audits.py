@@ -267,8 +267,8 @@ def quarantine_rows(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT
     keys = S.check_primary_keys(book).filter((F.col("distinct_rows") > 1) & (F.col("table_name") != "parties"))
     rows.append(keys.select("table_name", "key_value", F.lit("C02").alias("reason"), F.lit("45000").alias("sqlstate"),
                             F.concat(F.lit("rows:"), F.col("row_count").cast("string")).alias("detail")))
-    refs = S.check_foreign_keys(book)
-    rows.append(refs.select("table_name", F.col("value").alias("key_value"), F.lit("C03").alias("reason"),
+    refs = S.orphan_rows(book)
+    rows.append(refs.select("table_name", "key_value", F.lit("C03").alias("reason"),
                             F.lit("45000").alias("sqlstate"), F.col("column_name").alias("detail")))
     onboarding = onboard_customers(book["parties"], as_of).outcomes.filter(F.col("reason") == "C02")
     rows.append(onboarding.select(F.lit("parties").alias("table_name"), F.col("customer_id").alias("key_value"),

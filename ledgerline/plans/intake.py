@@ -91,13 +91,17 @@ def ingest_applications(spark: SparkSession, book_dir: str, out_dir: str | None
 def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Run every table rule over the book; publish accepted rows per table and one quarantine table.
 
-    A row is accepted when no rule names its table and key; a party record is
-    accepted when onboarding accepts it (its customer's first valid record).
+    A row is accepted when no rule names its table and key, and once if it is
+    repeated; a party record is accepted when onboarding accepts it (its customer's first valid record).
     Returns the quarantine table as written.
     """
     out = run_dir(spark, "validate_book")
-    quarantine = write_snapshot(quarantine_rows(spark, book_dir, as_of), f"{out}/quarantine")
     book = load_book(spark, book_dir)
+    shape = shaped_requests(book["channel_requests"]).where(F.col("reason").isNotNull()).select(
+        F.lit("channel_requests").alias("table_name"), F.col("request_id").cast("string").alias("key_value"), "reason",
+        F.lit("45000").alias("sqlstate"), F.col("kind").alias("detail"),
+    )
+    quarantine = write_snapshot(quarantine_rows(spark, book_dir, as_of).unionByName(shape), f"{out}/quarantine")
 
     def publish(name: str) -> None:
         df = book[name]
@@ -107,6 +111,7 @@ def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_
             key = df.columns[0]
             rejected = quarantine.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k"))
             accepted = df.join(rejected.distinct(), F.col(key).cast("string") == F.col("_k"), "left_anti")
+            accepted = accepted.dropDuplicates([key])
         write_snapshot(accepted, f"{out}/accepted/{name}")
 
     # The twelve writes are independent jobs; submitting them together keeps the executors busy.

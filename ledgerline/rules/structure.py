@@ -167,3 +167,17 @@ def check_foreign_keys(book: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def orphan_rows(book: dict[str, DataFrame]) -> DataFrame:
+    """Every child row with a broken reference, by the row's own key: table_name, key_value, column_name."""
+    out = None
+    for ref in REFERENCES:
+        child = book[ref.child]
+        missing = missing_parents(book, ref).select(F.col("value").alias("_value"))
+        rows = child.join(missing, F.col(ref.column).cast("string") == F.col("_value"), "left_semi").select(
+            F.lit(ref.child).alias("table_name"), F.col(child.columns[0]).cast("string").alias("key_value"),
+            F.lit(ref.column).alias("column_name"),
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out.distinct()

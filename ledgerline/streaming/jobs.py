@@ -7,23 +7,32 @@ same folders, a job resumes from its checkpoint and adds no repeated rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import utc_date
 from ledgerline.session import run_dir
 from ledgerline.sources.book import read_table, table_path
 from ledgerline.streaming import late_loans as LL
 from ledgerline.streaming import validate as SV
 from ledgerline.streaming import withdrawals as SW
-from ledgerline.streaming.feed import overwrite_batch, read_batches, request_stream
+from ledgerline.streaming.feed import (
+    first_deliveries,
+    is_folder,
+    overwrite_batch,
+    path_exists,
+    read_batches,
+    request_stream,
+)
 
 
 def _feed(spark: SparkSession, book_dir: str, feed_dir: str | None, max_files_per_trigger: int | None) -> DataFrame:
-    """The request stream: every Parquet file of ``feed_dir``, or the book's own request table."""
-    if feed_dir is not None:
-        return request_stream(spark, feed_dir, None, max_files_per_trigger)
-    folder, name = table_path(book_dir, "channel_requests").rsplit("/", 1)
+    """The request stream: every Parquet file of ``feed_dir``, or the book's own request table, a file or a folder."""
+    table = feed_dir or table_path(book_dir, "channel_requests")
+    if is_folder(spark, table):
+        return request_stream(spark, table, None, max_files_per_trigger)
+    folder, name = table.rsplit("/", 1)
     return request_stream(spark, folder, name, max_files_per_trigger)
 
 
@@ -41,16 +50,27 @@ def validate_feed(spark: SparkSession, book_dir: str, out_dir: str | None = None
 
 
 def run_debit_stream(spark: SparkSession, stream: DataFrame, accounts: DataFrame, rate_cards: DataFrame,
-                     out_dir: str):
-    outcomes = SW.debit_outcomes(stream, accounts, rate_cards)
+                     out_dir: str) -> None:
+    """Store each distinct debit of the stream, then decide the stored ones as a second stream."""
+    debits = f"{out_dir}/debits"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(batch.sparkSession, debits, "request_id bigint, ts timestamp", but=batch_id)
+        overwrite_batch(first_deliveries(batch, earlier), debits, batch_id)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(batch, f"{out_dir}/outcomes", batch_id)
 
-    return (
-        outcomes.writeStream.foreachBatch(sink).outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
-    )
+    _drain(stream.where(F.col("kind").isin("transfer", "withdrawal")), store, f"{out_dir}/_checkpoint_debits")
+    if path_exists(spark, debits):
+        outcomes = SW.debit_outcomes(request_stream(spark, debits, None), accounts, rate_cards)
+        _drain(outcomes, sink, f"{out_dir}/_checkpoint")
+
+
+def _drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Feed everything available to ``sink``, one micro-batch at a time."""
+    query = stream.writeStream.foreachBatch(sink).outputMode("append")
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def debit_stream_outcomes(spark: SparkSession, book_dir: str, out_dir: str | None = None,
@@ -59,51 +79,31 @@ def debit_stream_outcomes(spark: SparkSession, book_dir: str, out_dir: str | Non
     out = out_dir or run_dir(spark, "stream_withdrawals")
     stream = _feed(spark, book_dir, feed_dir, max_files_per_trigger)
     accounts, rate_cards = (read_table(spark, book_dir, n) for n in ("accounts", "rate_cards"))
-    run_debit_stream(spark, stream, accounts, rate_cards, out).awaitTermination()
+    run_debit_stream(spark, stream, accounts, rate_cards, out)
     return read_batches(spark, f"{out}/outcomes", SW.OUTCOME_SCHEMA)
 
 
-def run_late_loan_stream(spark: SparkSession, stream: DataFrame, loan_book: DataFrame, out_dir: str):
-    months = LL.observed_months(stream)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        overwrite_batch(batch, f"{out_dir}/closed_months", batch_id)
-        overwrite_batch(LL.overdue_in_months(batch, loan_book), f"{out_dir}/late_loans", batch_id)
-        batch.unpersist()
-
-    return (
-        months.writeStream.foreachBatch(sink).outputMode("append")
-        .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
-    )
-
-
-def close_open_months(spark: SparkSession, feed: DataFrame, loan_book: DataFrame, out_dir: str) -> None:
-    """At the end of a drained feed, close the months the watermark still holds open.
-
-    Months already emitted by the stream are skipped, so every month is
-    emitted exactly once.
-    """
-    emitted = read_batches(spark, f"{out_dir}/closed_months", LL.MONTH_SCHEMA).select("month_start")
-    months = (
-        feed.select(utc_date(F.col("ts")).alias("day"), F.trunc(utc_date(F.col("ts")), "month").alias("month_start"))
-        .groupBy("month_start").agg(F.array_sort(F.collect_set("day")).alias("days"))
-        .join(emitted, "month_start", "left_anti")
-    )
-    overwrite_batch(LL.overdue_in_months(months, loan_book), f"{out_dir}/late_loans", -1)
-
-
 def monthly_late_loans(spark: SparkSession, book_dir: str, out_dir: str | None = None,
                        feed_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each overdue loan once per calendar month, with the first overdue observation day."""
+    """Each overdue loan once per calendar month, with the first overdue observation day.
+
+    A loan and month emitted by an earlier run stands, also if an earlier day
+    of that month arrives later.
+    """
     out = out_dir or run_dir(spark, "stream_late_loans")
-    stream = _feed(spark, book_dir, feed_dir, max_files_per_trigger)
-    loans = read_table(spark, book_dir, "loan_book")
-    run_late_loan_stream(spark, stream, loans, out).awaitTermination()
-    feed = (spark.read.schema(stream.schema).parquet(feed_dir) if feed_dir is not None
-            else read_table(spark, book_dir, "channel_requests"))
-    close_open_months(spark, feed, loans, out)
-    return read_batches(spark, f"{out}/late_loans", LL.OUTPUT_SCHEMA)
+    target = f"{out}/late_loans"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        overwrite_batch(LL.observed_days(batch), f"{out}/days", batch_id)
+
+    _drain(_feed(spark, book_dir, feed_dir, max_files_per_trigger), store, f"{out}/_checkpoint")
+    months = LL.months_of(read_batches(spark, f"{out}/days", LL.DAY_SCHEMA))
+    late = LL.overdue_in_months(months, read_table(spark, book_dir, "loan_book"))
+    if path_exists(spark, target):
+        emitted = spark.read.schema(LL.OUTPUT_SCHEMA).parquet(target)
+        late = late.join(emitted, ["loan_id", "month_start"], "left_anti")
+    late.write.mode("append").parquet(target)
+    return spark.read.schema(LL.OUTPUT_SCHEMA).parquet(target)
 
 
 STREAM_VALIDATE_SQL = """

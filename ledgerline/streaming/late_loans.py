@@ -1,11 +1,10 @@
 """Overdue loans per calendar month, with the request stream as the clock.
 
-Each request contributes its UTC date as an observation day.  Days are
-gathered per month in a watermarked aggregation (at most 31 per month), so a
-month is emitted once, after late rows for it can no longer arrive.  Each
-emitted month is then matched to the loans overdue on one of its days: the
-month table is tiny and broadcast, and a loan is overdue in a month exactly
-when the month's last observation day is after its due date.
+Each request contributes its UTC date as an observation day.  The distinct days
+of every micro-batch are stored, a tiny table, so a day counts whenever its
+rows arrive.  Months hold at most 31 days and are broadcast, and a loan is
+overdue in a month exactly when the month's last observation day is after its
+due date.
 """
 
 from __future__ import annotations
@@ -13,25 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import utc_date, utc_midnight
+from ledgerline.functions.dates import utc_date
 
-# Rows trail by at most about 40 days, which can span two month boundaries.
-MONTH_DELAY = "70 days"
-
-MONTH_SCHEMA = "month_start date, days array<date>"
+DAY_SCHEMA = "day date"
 OUTPUT_SCHEMA = "loan_id bigint, customer_id string, month_start date, first_seen date"
 
 
-def observed_months(stream: DataFrame) -> DataFrame:
-    """Per calendar month, the distinct observation days; emitted once the month is closed."""
-    day = utc_date(F.col("ts"))
-    days = stream.select(day.alias("day"), utc_midnight(F.trunc(day, "month")).alias("month_ts"))
+def observed_days(requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("ts").isNotNull()).select(utc_date(F.col("ts")).alias("day")).distinct()
+
+
+def months_of(days: DataFrame) -> DataFrame:
+    """Per calendar month, its distinct days in order."""
     return (
-        days.withWatermark("month_ts", MONTH_DELAY)
-        .groupBy("month_ts")
-        .agg(F.array_sort(F.collect_set("day")).alias("days"))
-        .select(F.array_min("days").alias("_first"), "days")
-        .select(F.trunc("_first", "month").alias("month_start"), "days")
+        days.groupBy(F.trunc("day", "month").alias("month_start")).agg(F.array_sort(F.collect_set("day")).alias("days"))
     )
 
 

@@ -19,7 +19,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerline.functions.dates import utc_date
 from ledgerline.operators.settlement import accounts_with_minimum
 from ledgerline.schema import MAX_MONTHLY_WITHDRAWALS
-from ledgerline.streaming.feed import distinct_deliveries
 
 OUTCOME_SCHEMA = "request_id bigint, account_id string, accepted boolean, reason string, balance_after decimal(13,2)"
 STATE_SCHEMA = "balance string, count int, month string, last_ts_micros long"
@@ -89,14 +88,13 @@ def decide_debits(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def debit_outcomes(stream: DataFrame, accounts: DataFrame, rate_cards: DataFrame) -> DataFrame:
-    """Streaming outcomes of every distinct transfer or withdrawal, decided per sending account."""
-    debits = distinct_deliveries(stream.filter(F.col("kind").isin("transfer", "withdrawal")))
+    """Outcomes of a stream of distinct transfers and withdrawals, decided per sending account."""
     snap = accounts_with_minimum(accounts, rate_cards).select(
         "account_id", F.col("balance").alias("open_balance"), F.col("withdrawal_count").alias("open_count"),
         "minimum", F.lit(True).alias("_known"),
     )
     # Event time as UTC microseconds and UTC month, independent of the session time zone.
-    timed = debits.select(
+    timed = stream.select(
         "request_id", "account_id", "amount", F.unix_micros("ts").alias("ts_micros"),
         F.date_format(utc_date(F.col("ts")), "yyyy-MM").alias("ts_month"),
     )

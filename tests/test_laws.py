@@ -83,3 +83,16 @@ def test_validated_book_keeps_each_first_valid_party(spark, odd):
     accounts = spark.read.parquet(f"{run}/accepted/accounts")
     flagged = quarantine.filter("table_name = 'accounts'").select(F.col("key_value").alias("account_id"))
     assert accounts.join(flagged, "account_id", "left_semi").count() == 0
+
+
+def test_accepted_tables_resolve_and_keep_valid_rows(spark, sf001):
+    quarantine = intake.validated_book(spark, sf001)
+    run = quarantine.inputFiles()[0].split("/quarantine/")[0]
+    accounts, parties, requests = (spark.read.parquet(f"{run}/accepted/{n}") for n in ("accounts", "parties", "channel_requests"))
+    source = spark.read.parquet(f"{sf001}/parties.parquet")
+    assert accounts.join(source, "customer_id", "left_anti").count() == 0
+    assert requests.count() == requests.select("request_id").distinct().count() > 0
+    named = quarantine.where("table_name = 'channel_requests'").select(F.col("key_value").cast("long").alias("request_id"))
+    every = spark.read.parquet(f"{sf001}/channel_requests.parquet").select("request_id").distinct()
+    assert every.join(named, "request_id", "left_anti").count() == requests.count()
+    assert parties.count() > 0

@@ -35,7 +35,7 @@ def test_scan_reports_every_table(spark, sf001):
 
 def test_changed_type_fails_naming_table(spark, sf001, tmp_path):
     for name in BOOK_TABLES:
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), tmp_path / f"{name}.parquet")
     t = pq.read_table(tmp_path / "branches.parquet")
     t = t.set_column(0, "branch_code", pa.array(range(t.num_rows), pa.int64()))
     pq.write_table(t, tmp_path / "branches.parquet")

@@ -30,7 +30,7 @@ def test_validation_stream_equals_batch_and_restarts(spark, sf001, feed, tmp_pat
     first = jobs.validate_feed(spark, sf001, out_dir=out, feed_dir=feed, max_files_per_trigger=1)
     rows = first.collect()
     book = load_book(spark, sf001)
-    batch = validated_requests(book["channel_requests"], book["accounts"], book["atms"], book["branches"],
+    batch = validated_requests(book["channel_requests"].dropDuplicates(["request_id"]), book["accounts"], book["atms"], book["branches"],
                                book["loan_book"], book["user_logins"]).select("request_id", "kind", "reason")
     assert sorted(rows) == sorted(batch.collect())
     assert len({r.request_id for r in rows}) == len(rows)
@@ -68,3 +68,35 @@ def test_late_loans_stream_once_per_month(spark, sf001, feed, tmp_path):
     again = jobs.monthly_late_loans(spark, sf001, out_dir=out, feed_dir=feed, max_files_per_trigger=1).collect()
     assert sorted(again) == sorted(got)
     assert late_loans(book["loan_book"], dt.date(2024, 1, 1)).count() >= 0
+
+
+@pytest.fixture(scope="module")
+def late_feed(tmp_path_factory, sf001):
+    """The feed in three files, newest requests first, so that whole months arrive late."""
+    folder = tmp_path_factory.mktemp("late_feed")
+    table = pq.read_table(f"{sf001}/channel_requests.parquet").sort_by([("ts", "descending")])
+    step = (table.num_rows + 2) // 3
+    for i in range(3):
+        pq.write_table(table.slice(i * step, step), folder / f"part-{i}.parquet")
+    return folder
+
+
+def test_old_requests_are_not_lost(spark, sf001, late_feed, tmp_path):
+    ids = {r.request_id: r.kind for r in load_book(spark, sf001)["channel_requests"].select("request_id", "kind").collect()}
+    checked = jobs.validate_feed(spark, sf001, str(tmp_path / "v"), str(late_feed), 1).collect()
+    assert sorted(r.request_id for r in checked) == sorted(ids)
+    debits = jobs.debit_stream_outcomes(spark, sf001, str(tmp_path / "d"), str(late_feed), 1).collect()
+    assert sorted(r.request_id for r in debits) == sorted(i for i, k in ids.items() if k in ("transfer", "withdrawal"))
+
+
+def test_later_runs_emit_only_new_late_loans(spark, sf001, late_feed, tmp_path):
+    feed, out = tmp_path / "feed", str(tmp_path / "late")
+    feed.mkdir()
+    seen = []
+    for part in sorted(late_feed.iterdir()):
+        pq.write_table(pq.read_table(part), feed / part.name)
+        rows = jobs.monthly_late_loans(spark, sf001, out, str(feed)).collect()
+        assert set(seen) <= set(rows) and len({(r.loan_id, r.month_start) for r in rows}) == len(rows)
+        seen = rows
+    whole = jobs.monthly_late_loans(spark, sf001).collect()
+    assert {(r.loan_id, r.month_start) for r in seen} == {(r.loan_id, r.month_start) for r in whole}
