@@ -180,7 +180,7 @@ def _scores(trie: Trie, frequent: np.ndarray, logs: np.ndarray):
                 runs, begins = byte_runs(part, own)
                 yield pa.record_batch(
                     [batch.column(0)[i:j], np.diff(bounds), np.bincount(owner[known], minlength=n),
-                     np.bincount(owner[known], logs[at[known]], n), np.add.reduceat(trie.score(runs), begins[:-1]),
+                     np.bincount(owner[known], logs[at[known]], n).astype(np.float64), np.add.reduceat(trie.score(runs), begins[:-1]),
                      pa.ListArray.from_arrays(ends, W.as_long(words[~known]))],
                     ["row", "words", "known", "logs", "score", "rare"],
                 )
