@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -57,10 +58,27 @@ class Encoder:
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.coder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-        self.seen: dict[str, bytes | None] = {}
+        self.seen: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.coder.encode(text, allowed_special="all"), "<u4").tobytes()
+        special = "<|" in text
+        ids = self.coder.encode(text, allowed_special="all") if special else self.coder.encode_ordinary(text)
+        return array("I", ids).tobytes()
+
+    def _learn(self, text: str) -> bytes:
+        """Encode a word by parts that other words share: lines, and the word before a stop or comma."""
+        code = self.parts.get(text)
+        if code is None:
+            first, line, second = text.partition("\n")
+            if line and first.strip() and second and not first[-1].isspace() and not second[0].isspace():
+                return self._learn(first) + self._learn(line) + self._learn(second)
+            if text[-1] in ",." and text[-2:-1].isalpha():
+                return self._learn(text[:-1]) + self._learn(text[-1])
+            if len(self.parts) >= self.REMEMBERED:
+                self.parts.clear()
+            code = self.parts[text] = self._encode(text)
+        return code
 
     def __call__(self, text: str) -> bytes:
         first, *rest = text.split(" ")
@@ -73,7 +91,7 @@ class Encoder:
             if code is None:
                 if not word or word[0].isspace() or word[-1].isspace():
                     return self._encode(text)
-                code = self._encode(" " + word)
+                code = self._learn(" " + word)
                 if len(seen) >= self.REMEMBERED:
                     seen.clear()
                 seen[word] = code
