@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from array import array
 from collections import defaultdict
@@ -40,6 +41,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's texts are split before byte pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A line end between two words, which no token spans.
+LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
 
 class Encoder:
@@ -70,9 +73,9 @@ class Encoder:
         """Encode a word by parts that other words share: lines, and the word before a stop or comma."""
         code = self.parts.get(text)
         if code is None:
-            first, line, second = text.partition("\n")
-            if line and first.strip() and second and not first[-1].isspace() and not second[0].isspace():
-                return self._learn(first) + self._learn(line) + self._learn(second)
+            lines = LINE_END.split(text)
+            if len(lines) > 1:
+                return self._learn("\n").join(map(self._learn, lines))
             if text[-1] in ",." and text[-2:-1].isalpha():
                 return self._learn(text[:-1]) + self._learn(text[-1])
             if len(self.parts) >= self.REMEMBERED:
