@@ -8,6 +8,10 @@ the longer context are excluded from the shorter one.  Both can be worked out
 once the counts are known: each context has one factor for escaping, so scoring
 looks up one entry for nearly every byte.
 
+A trie of moderate size is held by each task.  A larger one is a set of tables;
+then tasks hold the probabilities of frequent byte runs only, and all other runs
+are joined with the tables.
+
 The baseline needs every word's count.  Frequent words are held by each task;
 all others, of which a text has few, are joined with the count table.
 """
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as W
@@ -27,7 +31,7 @@ from ledgerline.sources.sinks import write_snapshot
 
 #: Bytes of context.
 ORDER = 4
-#: Words held by each task, and entries of the trie, at most: the most frequent ones.
+#: Words and byte runs held by each task, at most: the most frequent ones.  The others are joined.
 MOST_WORDS = 1 << 18
 MOST_ENTRIES = 1 << 21
 
@@ -105,6 +109,61 @@ class Trie:
         return out
 
 
+class FrequentRuns:
+    """log10 probabilities of some runs; those of all others are NaN."""
+
+    def __init__(self, runs: np.ndarray, logs: np.ndarray):
+        self.index, self.logs = Index(runs), np.append(logs, np.nan)
+
+    def score(self, runs: np.ndarray) -> np.ndarray:
+        return self.logs[self.index.find(runs)]
+
+
+def _last_bytes(run: Column, n: int) -> Column:
+    return run.bitwiseAND(F.lit((1 << 8 * n) - 1).cast("long"))
+
+
+def _small(table: DataFrame, n_bytes: int) -> DataFrame:
+    """A table with a row for each run of ``n_bytes`` is sent to all tasks if it has 65,536 rows at most."""
+    return F.broadcast(table) if n_bytes <= 2 else table
+
+
+def trie_tables(runs: DataFrame, folder: str) -> list[DataFrame]:
+    """The levels of ``Trie`` as tables: ``key``, its ``log``, and the ``escape`` of its context."""
+    levels: list[DataFrame] = []
+    for order in range(ORDER + 1):
+        entries = runs.groupBy(_last_bytes(F.col("key"), order + 1).alias("key")).agg(F.sum("n").alias("n"))
+        if levels:
+            lower = levels[-1].select(F.col("key").alias("shorter"), F.pow(F.lit(10.0), "log").alias("lower"))
+            entries = entries.withColumn("shorter", _last_bytes(F.col("key"), order)).join(_small(lower, order), "shorter")
+        else:
+            entries = entries.withColumn("lower", F.lit(1 / 256))
+        same = Window.partitionBy(F.shiftright("key", 8))
+        entries = entries.select("key", "n", F.sum("n").over(same).alias("total"), F.count("n").over(same).alias("kinds"),
+                                 (1 - F.sum("lower").over(same)).alias("left"))
+        escapes = F.col("left") > 1e-9
+        whole = F.col("total") + F.when(escapes, F.col("kinds")).otherwise(0)
+        escape = F.when(escapes, F.log10(F.col("kinds") / whole / F.col("left"))).otherwise(0.0)
+        levels.append(write_snapshot(
+            entries.select("key", F.log10(F.col("n") / whole).alias("log"), escape.alias("escape")), f"{folder}/{order}"))
+    return levels
+
+
+def _looked_up(runs: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The ``score`` of each ``key``, as ``Trie.score`` gives it."""
+    runs = runs.withColumn("score", F.lit(float(np.log10(1 / 256))))
+    for order, level in enumerate(levels):
+        entries = level.select(F.col("key").alias("entry"), "log")
+        contexts = level.select(F.shiftright("key", 8).alias("context"), "escape").groupBy("context").agg(F.first("escape").alias("escape"))
+        entry = _last_bytes(F.col("key"), order + 1)
+        runs = (
+            runs.withColumns({"entry": entry, "context": F.shiftright(entry, 8)})
+            .join(_small(entries, order + 1), "entry", "left").join(_small(contexts, order), "context", "left")
+            .select("key", F.coalesce("log", F.coalesce("escape", F.lit(0.0)) + F.col("score")).alias("score"))
+        )
+    return runs
+
+
 def byte_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of consecutive texts with the four before it, and where each text begins.
 
@@ -165,7 +224,7 @@ def _most_frequent(counts: DataFrame, most: int) -> tuple[DataFrame, int]:
     return counts.where(F.floor(F.log2("n")) >= least), least
 
 
-def _scores(trie: Trie, frequent: np.ndarray, logs: np.ndarray):
+def _scores(model: Trie | FrequentRuns, frequent: np.ndarray, logs: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = Index(frequent)
         for batch in batches:
@@ -178,11 +237,16 @@ def _scores(trie: Trie, frequent: np.ndarray, logs: np.ndarray):
                 rare = np.bincount(owner[~known], minlength=n)
                 ends = np.concatenate(([0], np.cumsum(rare))).astype(np.int32)
                 runs, begins = byte_runs(part, own)
+                scores = model.score(runs)
+                unknown = np.flatnonzero(np.isnan(scores))
+                scores[unknown] = 0
+                run_ends = np.searchsorted(unknown, begins).astype(np.int32)
                 yield pa.record_batch(
                     [batch.column(0)[i:j], np.diff(bounds), np.bincount(owner[known], minlength=n),
-                     np.bincount(owner[known], logs[at[known]], n).astype(np.float64), np.add.reduceat(trie.score(runs), begins[:-1]),
-                     pa.ListArray.from_arrays(ends, W.as_long(words[~known]))],
-                    ["row", "words", "known", "logs", "score", "rare"],
+                     np.bincount(owner[known], logs[at[known]], n).astype(np.float64), np.add.reduceat(scores, begins[:-1]),
+                     pa.ListArray.from_arrays(ends, W.as_long(words[~known])),
+                     pa.ListArray.from_arrays(run_ends, W.as_long(runs[unknown]))],
+                    ["row", "words", "known", "logs", "score", "rare", "rare_runs"],
                 )
 
     return run
@@ -214,16 +278,22 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
 
     common, least = _most_frequent(words, MOST_WORDS)
     common = common.select("key", "n").toPandas()
-    runs = _most_frequent(counts.where(f"kind = {_BYTES}"), MOST_ENTRIES)[0].select("key", "n").toPandas()
-    trie = Trie(runs["key"].to_numpy(np.int64).view(np.uint64), runs["n"].to_numpy(np.float64))
+    runs = counts.where(f"kind = {_BYTES}").select("key", "n")
+    held, left_out = _most_frequent(runs, MOST_ENTRIES)
+    levels = trie_tables(runs, f"{folder}/trie") if left_out else []
+    if levels:
+        held = held.join(levels[-1], "key").select("key", "log")
+    held = held.toPandas()
+    model = (FrequentRuns if levels else Trie)(held["key"].to_numpy(np.int64).view(np.uint64), held.iloc[:, 1].to_numpy(np.float64))
 
     rows = docs.select(F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("at")).alias("row"),
                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     scored = write_snapshot(
         rows.mapInArrow(
-            _scores(trie, common["key"].to_numpy(np.int64).view(np.uint64), np.log10(common["n"].to_numpy(np.float64) + 1)),
-            f"row struct<id: {kind}, at: bigint>, words long, known long, logs double, score double, rare array<long>",
+            _scores(model, common["key"].to_numpy(np.int64).view(np.uint64), np.log10(common["n"].to_numpy(np.float64) + 1)),
+            f"row struct<id: {kind}, at: bigint>, words long, known long, logs double, score double, rare array<long>, "
+            "rare_runs array<long>",
         ),
         f"{folder}/texts",
     )
@@ -232,17 +302,23 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
         .join(words.where(F.floor(F.log2("n")) < least).select("key", "n"), "key")
         .groupBy("at").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     )
+    score = F.col("score")
+    scored_texts = scored.drop("rare", "rare_runs").withColumn("at", F.col("row.at")).join(rare, "at", "left")
+    if levels:
+        places = scored.select(F.col("row.at").alias("at"), F.explode("rare_runs").alias("key"))
+        more = places.join(_looked_up(places.select("key").distinct(), levels).withColumnRenamed("score", "log"), "key")
+        scored_texts = scored_texts.join(more.groupBy("at").agg(F.sum("log").alias("more_score")), "at", "left")
+        score += F.coalesce("more_score", F.lit(0.0))
     none = F.lit(0)
     n_tokens = F.col("words") + 1
     end = (1, float(np.log10(texts + 1))) if texts else (0, 0.0)
     return (
-        scored.drop("rare").withColumn("at", F.col("row.at")).join(rare, "at", "left")
-        .select(
+        scored_texts.select(
             F.col("row.id").alias(id_col), n_tokens.alias("n_tokens"),
             (F.col("known") + F.coalesce("more_known", none) + end[0]).alias("n_known"),
             F.lit(int(tokens)).cast("long").alias("train_tokens"),
             (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + end[1]
              - n_tokens * F.lit(float(np.log10(tokens + kinds + 1)))).alias("base_score"),
-            "score",
+            score.alias("score"),
         )
     )

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import lm_scoring
 from ledgerline.llm.html_text import extract_main_text, main_text
 from ledgerline.llm.language_id import hash_fold, identify_language, language_prototypes
 from ledgerline.llm.lm_scoring import Trie, score_documents
@@ -115,6 +116,16 @@ def test_scores(spark):
     assert found[0].score == found[6].score > found[5].score
 
 
+def test_scores_do_not_depend_on_what_tasks_hold(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").limit(60)
+    docs = docs.union(spark.createDataFrame([(-1, None), (-2, "Ωß 漢字 zzqx"), (None, "the")], docs.schema)).cache()
+    training = F.col("doc_id") % 3 != 0
+    expected = {r.doc_id: r.score for r in score_documents(docs, training).collect()}
+    monkeypatch.setattr(lm_scoring, "MOST_ENTRIES", 500)
+    found = {r.doc_id: r.score for r in score_documents(docs, training).collect()}
+    assert found == pytest.approx(expected) and len(found) == docs.count()
+
+
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(7)
     trie = Trie(rng.integers(0, 6, (500, 5)).astype(np.uint64) @ (np.uint64(256) ** np.arange(5, dtype=np.uint64)), np.ones(500))
