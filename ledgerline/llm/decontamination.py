@@ -83,9 +83,9 @@ class _Items:
                 k, offset = self.pieces[r]
                 starts[k].add(int(at) - offset)
         for k, places in starts.items():
-            size, budget, best, reached = len(self.words[k]), self.budget[k], None, -1
+            size, budget, best, reached = len(self.words[k]), self.budget[k], None, None
             for start in sorted(places):
-                if start <= reached:  # within the text already aligned
+                if reached is not None and start <= reached:  # within the text already aligned
                     continue
                 reached = start + budget
                 first = max(0, start - budget)

@@ -114,6 +114,13 @@ def test_benchmark_passages(spark):
     assert benchmark_passages(docs, bench.limit(0)).isEmpty()
 
 
+def test_item_without_its_first_word_opens_a_document(spark):
+    item = " ".join(f"w{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, item.removeprefix("w0 ") + " and more"), (2, item.removeprefix("w0 w1 w2 "))], "doc_id long, text string")
+    bench = spark.createDataFrame([(8, item)], "item_id long, text string")
+    assert {(r.doc_id, r.edits) for r in benchmark_passages(docs, bench).collect()} == {(1, 1), (2, 3)}
+
+
 def test_closest_passage_against_table():
     rng = random.Random(4)
     for _ in range(200):
