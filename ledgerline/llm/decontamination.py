@@ -24,8 +24,8 @@ from ledgerline.llm import words as W
 ERROR_RATE = 0.2
 #: Words of a piece that are looked up.
 PIECE = 4
-#: Shorter items occur by chance and are not searched for.
-LEAST_WORDS = 8
+#: Shorter items have no whole piece, occur by chance, and are not searched for.
+LEAST_WORDS = PIECE
 #: Items held by each task at once; a larger benchmark takes several passes.
 ITEMS_AT_ONCE = 20_000
 
@@ -126,7 +126,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     ``id_col``, ``item_col``, ``edits``, ``item_words`` and ``end_word`` (words
     of the document up to the end of the closest passage): one row per
     document row and item, none for a clean document.  Null and empty texts hold
-    nothing; items under eight words, null ones included, are not searched for;
+    nothing; items of four to seven words must occur unchanged; items under four
+    words, null ones included, are not searched for;
     repeated items are reported once, under their smallest id.  An empty
     benchmark finds nothing.  Other columns are ignored.
     """

@@ -121,6 +121,14 @@ def test_item_without_its_first_word_opens_a_document(spark):
     assert {(r.doc_id, r.edits) for r in benchmark_passages(docs, bench).collect()} == {(1, 1), (2, 3)}
 
 
+def test_short_items_are_found_unchanged(spark):
+    docs = spark.createDataFrame([(1, "Q: What is the capital of France? Paris"), (2, "what is the capital of Spain?"),
+                                  (3, "who wrote it first")], "doc_id long, text string")
+    bench = spark.createDataFrame([(8, "What is the capital of France?"), (9, "Who wrote it first"), (10, "wrote it first")],
+                                  "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.edits) for r in benchmark_passages(docs, bench).collect()} == {(1, 8, 0), (3, 9, 0)}
+
+
 def test_closest_passage_against_table():
     rng = random.Random(4)
     for _ in range(200):
