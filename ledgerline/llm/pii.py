@@ -23,6 +23,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "national_id")
 #: Characters before a proposal in which a telling word counts.
 CONTEXT = 40
+#: What may stand between the numbers of a list, all of which its telling word counts for.
+LISTED = r"(?i)^(?:[\s,;/&|]|and|or)*$"
 CONTEXT_SCORE = 0.3
 CHECKSUM_SCORE = 0.4
 ACCEPTED = 0.6
@@ -100,13 +102,19 @@ def _spans(text: Column, rule: Rule) -> Column:
         accepted = F.lit(True) if rule.check is None else rule.check(pair["match"])
         if rule.score < ACCEPTED:
             score = F.lit(rule.score + (CHECKSUM_SCORE if rule.check else 0))
-            near = F.lower(F.right(pair["gap"], F.lit(CONTEXT))).rlike(rule.words)
+            before = F.right(F.concat(so_far["before"], pair["gap"]), F.lit(CONTEXT))
+            near = F.lower(before).rlike(rule.words) | (so_far["near"] & pair["gap"].rlike(LISTED))
             accepted &= (score + F.when(near, CONTEXT_SCORE).otherwise(0.0)) >= ACCEPTED - 1e-9
+            before = F.right(F.concat(before, pair["match"]), F.lit(CONTEXT))
+        else:
+            before, near = F.lit(""), F.lit(False)
         one = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(accepted, F.concat(so_far["spans"], one)).otherwise(so_far["spans"]).alias("spans"))
+        spans = F.when(accepted, F.concat(so_far["spans"], one)).otherwise(so_far["spans"])
+        return F.struct(end.alias("at"), before.alias("before"), near.alias("near"), spans.alias("spans"))
 
     none = F.array().cast(_SPAN)
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda x: x["spans"])
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"), none.alias("spans"))
+    walked = F.aggregate(pairs, first, step, lambda x: x["spans"])
     return F.when(text.rlike(rule.needs), walked).otherwise(none)
 
 

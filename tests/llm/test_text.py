@@ -102,6 +102,21 @@ def test_personal_data(spark):
     assert got[2].t == "[PHONE] [CARD]" and got[5].t == "no 123-45-6789" and got[8].t is None
 
 
+def test_one_telling_word_counts_for_a_list(spark):
+    # All numbers are made up for the test.
+    phones = [f"415-555-010{k}" for k in range(6)]
+    cases = {
+        f"call {phones[0]} or {phones[1]}": "call [PHONE] or [PHONE]",
+        "SSN 123-45-6789, 987-65-4321": "SSN [NATIONAL_ID], [NATIONAL_ID]",
+        "SSN 123-45-6789, 987-65-4321 and 123-45-6780": "SSN [NATIONAL_ID], [NATIONAL_ID] and [NATIONAL_ID]",
+        "SSN 123-45-6789, part 987-65-4321": "SSN [NATIONAL_ID], part [NATIONAL_ID]",
+        "call " + ", ".join(phones): "call " + ", ".join(["[PHONE]"] * 6),
+        f"call {phones[0]}. The parts in this box are numbered {phones[1]}": f"call [PHONE]. The parts in this box are numbered {phones[1]}",
+    }
+    rows = find_personal_data(spark.createDataFrame([(t,) for t in cases], "text string"))
+    assert {r.text: r.clean for r in rows.select("text", redact(F.col("text"), F.col("spans")).alias("clean")).collect()} == cases
+
+
 def test_scores(spark):
     texts = ["The cat sat", "the cat ran off", "a dog", None, "", "zebra cat", "The cat sat"]
     rows = spark.createDataFrame([(k, t, k < 3) for k, t in enumerate(texts)], "doc_id long, text string, row boolean")
