@@ -21,10 +21,19 @@ from ledgerline.sources.sinks import write_snapshot
 LEAST_LIKENESS = 0.05
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ids are not listed; a short list is written first, so that Spark sees its size."""
-    listed = write_snapshot(ids.select("doc_id").distinct(), f"{run_dir(spark, 'dropped_documents')}/ids")
-    return docs.join(listed, "doc_id", "left_anti").select(*docs.columns)
+#: Tells rows apart while a stage decides on them, as ids may be missing or repeated.
+ROW = "_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, written so that every later read sees the same keys."""
+    return write_snapshot(docs.withColumn(ROW, F.monotonically_increasing_id()), f"{run_dir(spark, 'keyed_documents')}/rows")
+
+
+def _without(spark: SparkSession, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose rows are not listed; a short list is written first, so that Spark sees its size."""
+    listed = write_snapshot(rows.select(ROW).distinct(), f"{run_dir(spark, 'dropped_documents')}/rows")
+    return docs.join(listed, ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,12 +45,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(spark, docs, near_duplicates(docs).where("not kept"))
+    docs = _with_row_keys(spark, docs)
+    return _without(spark, docs, near_duplicates(docs, id_col=ROW).where("not kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(spark, docs, benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    docs, benchmark = _with_row_keys(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(spark, docs, benchmark_passages(docs, benchmark, id_col=ROW))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
