@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host are filled into the same template.  The host's shortest page
-serves as the pattern: every other page's tree is aligned with it by simple tree
+Pages of one host are filled into the same template.  A page of the host's median
+length serves as the pattern, as the shortest ones are often stubs: every other page's tree is aligned with it by simple tree
 matching, which pairs the most nodes while keeping order and ancestry.  Texts of
 the pattern that stay the same on nearly all pages are template; slots whose
 text varies are content.  Menus and adverts vary from page to page as well, so
@@ -228,9 +228,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     slim = pages.select(F.struct(F.col(id_col).alias("id"), F.col(url_col).alias("url")).alias("row"),
                         host.alias("host"), F.col(html_col).alias("html"))
     usable = slim.where(F.length("html") > 0)
+    typical = usable.groupBy(F.col("host").alias("of")).agg(F.percentile_approx(F.length("html"), 0.5).alias("n"))
     patterns = write_snapshot(
-        usable.groupBy("host").agg(F.min(F.struct(F.length("html").alias("n"), "html")).alias("least"))
-        .select("host", F.col("least.html").alias("pattern")),
+        usable.join(typical, (F.col("host") == F.col("of")) & (F.length("html") == F.col("n")))
+        .groupBy("host").agg(F.min("html").alias("pattern")),
         f"{folder}/patterns",
     )
     compared = usable.join(patterns, "host").select("host", "html", "pattern").mapInArrow(

@@ -45,6 +45,13 @@ def test_wrapper_drops_constant_texts(spark):
     assert found[8] == found[9] == "" and len(found) == 10
 
 
+def test_wrapper_of_a_host_with_a_stub_page(spark):
+    body = "<div><p>Read our daily letter</p><p>Story {0} begins here, told at some length.</p></div>"
+    rows = [(k, "http://a.org/x", body.format(f"number {k}")) for k in range(8)] + [(8, "http://a.org/y", "Moved")]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story number 3 begins here, told at some length." and found[8] == "Moved"
+
+
 def test_urls(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.net", "/x", "block"),
                                    ("b.net", "/x", "allow"), (None, "/", "block")], "host string, path string, verdict string")
