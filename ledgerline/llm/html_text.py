@@ -41,6 +41,13 @@ _MARKED = re.compile(
     r"newsletter|subscribe|popup|modal|share|sharing|social|comments?|respond|replies|related|recommended|footer|header|"
     r"masthead|copyright|disclaimer|search|login)\b"
 )
+#: The same for an article.
+_TEASER = re.compile(r"\b(comments?|reply|replies|related|recommended|teasers?|promo\w*|sponsor\w*|ads?|advert\w*)\b")
+#: Parts of a label that say what an element has or is about, not what it is.
+_ABOUT = re.compile(r"\b(?:has|with|no|without|tag|category|type)-[\w-]*")
+_ARTICLE = re.compile(r"<article\b([^>]*)>", re.I)
+_MAIN = re.compile(r"<main\b[^>]*>", re.I)
+_NO_TEXT = re.compile(r"<(script|style|noscript|template|svg|textarea|title|iframe)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements that a new one of the same group ends.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -57,11 +64,25 @@ class Node:
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
-    """The tree of blocks without marked elements, and its texts in order."""
+    """The tree of blocks without marked elements, and its texts in order.
+
+    An element marked by a label stays if it turns out to hold the page's article.
+    """
     root = Node("html")
     stack, skipped, texts = [root], [], []
     run: list[str] = []
     in_link, linked, at = 0, 0, 0
+    began, held, by_label, cleared = 0, 0, False, set()
+    articles = [m.start() for m in _ARTICLE.finditer(page) if not _is_marked(m[1], _TEASER)]
+    articles = articles or [m.start() for m in _MAIN.finditer(page)]
+
+    def holds_article(end: int) -> bool:
+        if not by_label:
+            return False
+        inside = sum(began <= a < end for a in articles)
+        if inside and inside == len(articles):
+            return True
+        return bool(inside or not articles) and 2 * held > len(_NO_TEXT.sub("", page))
 
     def close() -> None:
         nonlocal linked
@@ -75,14 +96,20 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             run.clear()
         linked = 0
 
-    while at < len(page):
+    while at < len(page) or skipped:
         found = _TOKEN.search(page, at)
         end = found.start() if found else len(page)
         if end > at and not skipped:
             run.append(page[at:end])
             linked += (end - at) * (in_link > 0)
+        held += end - at
         if not found:
-            break
+            if not skipped or not holds_article(end):
+                break
+            skipped.clear()
+            cleared.add(began)
+            at = began
+            continue
         at = found.end()
         if not found[2]:
             continue
@@ -97,11 +124,17 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if closing and tag in skipped:
                 while skipped.pop() != tag:
                     pass
+                if not skipped and holds_article(at):
+                    cleared.add(began)
+                    at = began
             elif not closing and tag not in ("p", *_ENDS):
                 skipped.append(tag)
-        elif not closing and tag not in _FRAME and (tag in _ASIDE or _is_marked(found[3])):
+        elif not closing and found.start() not in cleared and (
+            tag in _ASIDE or (tag not in _FRAME and _is_marked(found[3])) or (tag == "article" and _is_marked(found[3], _TEASER))
+        ):
             if tag not in _INLINE:
                 close()
+            began, held, by_label = found.start(), 0, tag not in _ASIDE
             skipped.append(tag)
         elif tag in _INLINE:
             in_link = max(0, in_link + (-1 if closing else 1)) if tag == "a" else in_link
@@ -121,11 +154,12 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, texts
 
 
-def _is_marked(attributes: str) -> bool:
+@lru_cache(maxsize=4096)
+def _is_marked(attributes: str, words: re.Pattern = _MARKED) -> bool:
     if not attributes:
         return False
-    labels = " ".join(_LABEL.findall(attributes))
-    return bool(labels) and bool(_MARKED.search(re.sub(r"[-_]", " ", labels).lower()))
+    labels = " ".join(_LABEL.findall(attributes)).lower().replace("_", "-")
+    return bool(labels) and bool(words.search(_ABOUT.sub(" ", labels).replace("-", " ")))
 
 
 def align(pattern: Node, page: Node, pairs: list[tuple[Node, Node]] | None = None) -> int:
@@ -168,22 +202,33 @@ def _texts_below(node: Node) -> Iterator[Node]:
         yield from _texts_below(child)
 
 
-def _find(node: Node, tag: str) -> Iterator[Node]:
-    if node.tag == tag:
+def _find(node: Node, *tags: str) -> Iterator[Node]:
+    if node.tag in tags:
         yield node
     else:
         for child in node.children:
-            yield from _find(child, tag)
+            yield from _find(child, *tags)
+
+
+def _without_menus(node: Node) -> Iterator[Node]:
+    """Texts below the node; outside articles, lists of links are menus."""
+    if node.tag == "article":
+        yield from _texts_below(node)
+    elif node.tag:
+        for child in node.children:
+            yield from _without_menus(child)
+    elif 2 * node.links <= len(node.text):
+        yield node
 
 
 def main_text(page: str, pattern: str | None = None, constant: frozenset[int] = frozenset()) -> str:
-    """The article's text: what varies within the part of the page that holds it."""
+    """The article's text: what varies within the parts of the page that hold it."""
     root, _ = parse(page)
-    regions = [list(_texts_below(n)) for n in _find(root, "article")] or [list(_texts_below(n)) for n in _find(root, "main")]
-    if regions:
-        texts = max(regions, key=lambda r: sum(len(t.text) for t in r))
-    else:  # lists of links are menus
-        texts = [t for t in _texts_below(root) if 2 * t.links <= len(t.text)]
+    regions = list(_find(root, "article", "main"))
+    if regions and not any(_find(root, "article")):
+        texts = [t for n in regions for t in _texts_below(n)]
+    else:
+        texts = [t for n in regions or [root] for t in _without_menus(n)]
     if pattern and constant:
         pairs: list[tuple[Node, Node]] = []
         align(_parsed(pattern)[0], root, pairs)

@@ -36,6 +36,15 @@ def test_html():
     assert main_text("<p>unclosed <i>text") == "unclosed text" and main_text("") == ""
 
 
+def test_html_keeps_all_parts_of_the_article():
+    assert main_text('<main><p>Lead<article>One</article><article class="comment">No</article><article>Two, longer</article></main>') == (
+        "Lead One Two, longer")
+    for label in ('class="content has-sidebar"', 'id="page-with-footer"', 'class="menu-open"'):
+        assert main_text(f"<div {label}><article>Text</article></div><div class='sidebar'>No</div>") == "Text"
+    assert main_text('<div class="social"><p>Most of the text is here</div><div class="share">No</div>') == "Most of the text is here"
+    assert main_text('<article>Text</article><div id="comments"><p>A much longer remark</div>') == "Text"
+
+
 def test_wrapper_drops_constant_texts(spark):
     body = "<div><p>Read our daily letter</p><p>Story {0} begins here, told at some length.</p><p>It ends with {0}.</p></div>"
     rows = [(k, "http://a.org/x", body.format(f"number {k}"), "clash") for k in range(8)] + [(8, None, None, ""), (9, "x", "", "")]
