@@ -107,8 +107,11 @@ def encoder(vocabulary: bytes) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _pieces(vocabulary: bytes, length: int):
-    """Full sequences of each document, of which the checksum is enough, and its rest with its ids."""
+def _pieces(vocabulary: bytes, length: int, loss: int):
+    """Full sequences of each document, of which the checksum is enough, and what is still to be packed, with its ids.
+
+    A full run of tokens with more than ``loss`` that bear loss is still to be packed.
+    """
     names = ["id", "start", "length", "crc", "doc_tokens", "prompt", "rest"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,6 +123,10 @@ def _pieces(vocabulary: bytes, length: int):
                 ids = asked + (encode(text) if text else b"") + np.uint32(END).tobytes()
                 n, whole = len(ids) // 4, len(ids) // (4 * length) * length
                 for start in range(0, whole, length):
+                    if start + length - max(start, min(len(asked) // 4, start + length)) > loss:
+                        rows.append((name, start, length, 0, n, len(asked) // 4, ids[4 * start : 4 * (start + length)]))
+                        size += length
+                        continue
                     crc = zlib.crc32(memoryview(ids)[4 * start : 4 * (start + length)])
                     rows.append((name, start, length, crc, n, len(asked) // 4, None))
                 if n > whole:
@@ -254,7 +261,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     slim = docs.select(F.col(id_col).cast("long").alias("id"), prompt.cast("string").alias("prompt"),
                        F.col(text_col).alias("text"))
     pieces = write_snapshot(
-        slim.mapInArrow(_pieces(vocabulary, length),
+        slim.mapInArrow(_pieces(vocabulary, length, loss),
                         "id long, start long, length long, crc long, doc_tokens long, prompt long, rest binary"),
         f"{run_dir(spark, 'packing')}/pieces",
     )

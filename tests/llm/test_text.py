@@ -90,6 +90,16 @@ def test_packing_keeps_every_token(spark, sf001):
         assert (own["length"].cumsum() - own["length"] == own["offset"]).all() and own["length"].sum() <= 1024
 
 
+def test_long_documents_respect_the_loss_limit(spark):
+    docs = spark.createDataFrame([(1, "a b " * 20, "c d " * 300), (2, "a b " * 200, "c d")], "doc_id long, prompt string, text string")
+    pieces = pack_documents(docs, prompt_col="prompt", length=128, loss=64).toPandas()
+    asked = {1: 41, 2: 401}  # a space at the end is a token of its own
+    free = [max(0, min(p.start + p.length, asked[p.doc_id]) - p.start) for p in pieces.itertuples()]
+    bearing = (pieces["length"] - free).groupby(pieces["sequence_id"]).sum()
+    assert bearing.max() <= 64 and pieces.groupby("sequence_id")["length"].sum().max() <= 128
+    assert pieces["length"].sum() == pieces.groupby("doc_id")["doc_tokens"].first().sum()
+
+
 def test_sequences_respect_all_limits():
     rng = np.random.default_rng(6)
     sizes = [(int(n), int(rng.integers(0, n + 1))) for n in rng.integers(1, 100, 300)]
