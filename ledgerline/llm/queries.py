@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import pii
+from ledgerline.llm import byte_pairs, pii
 from ledgerline.llm.decontamination import benchmark_passages
 from ledgerline.llm.embedding_dedup import near_duplicate_vectors
 from ledgerline.llm.html_text import extract_main_text
@@ -94,3 +94,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids, and of the bytes that they decode to."""
+    encoded = byte_pairs.encode(_table(spark, folder, "documents").select("doc_id", "text"))
+    return byte_pairs.decode(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
