@@ -145,7 +145,8 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_c
         return pd.DataFrame({"lang_pred": labels, "score": np.concatenate(scores) if scores else []})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    judged = docs.select(*kept, judge(F.col(text_col)).alias("_judged"))
+    # Spark would judge every text again for each filter on the result if it took this for a pure function.
+    judged = docs.select(*kept, judge.asNondeterministic()(F.col(text_col)).alias("_judged"))
     return judged.select(*kept, "_judged.lang_pred", "_judged.score")
 
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.byte_pairs import SPLIT, VOCABULARY, byte_pairs
 from ledgerline.session import run_dir
 from ledgerline.sources.sinks import write_snapshot
 
@@ -37,10 +38,12 @@ LEAST_CUT = 8
 #: Documents packed together, about.
 GROUP = 8000
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPECIAL = {"<|endoftext|>": 50256}
-#: How the vocabulary's texts are split before byte pairs are merged.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+SPECIAL = {END_OF_TEXT: 50256}
+#: Rows whose texts are held at once.
+ROWS = 256
+#: More white space in a row than the tokenizer's pattern can look back over.
+LONG_SPACE = re.compile(r"\s{20000}")
 #: A line end between two words, which no token spans.
 LINE_END = re.compile(r"(?<=\S)\n(?=\S)")
 
@@ -54,17 +57,21 @@ class Encoder:
     encoded as a whole.
     """
 
-    REMEMBERED = 400_000
+    REMEMBERED = 150_000
 
     def __init__(self, vocabulary: bytes):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
+        self.vocabulary = vocabulary
         self.coder = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.seen: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
+        if len(text) >= 20000 and LONG_SPACE.search(text):
+            mark = np.uint32(SPECIAL[END_OF_TEXT]).tobytes()
+            return mark.join(byte_pairs(self.vocabulary).encode(text.split(END_OF_TEXT)))
         special = "<|" in text
         ids = self.coder.encode(text, allowed_special="all") if special else self.coder.encode_ordinary(text)
         return array("I", ids).tobytes()
@@ -116,7 +123,7 @@ def _pieces(vocabulary: bytes, length: int, loss: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(vocabulary)
-        for batch in batches:
+        for batch in (b[k : k + ROWS] for b in batches for k in range(0, b.num_rows, ROWS)):
             rows, size = [], 0
             for name, prompt, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 asked = encode(prompt) if prompt else b""

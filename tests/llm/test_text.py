@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.llm import lm_scoring
+from ledgerline.llm.byte_pairs import read_vocabulary
 from ledgerline.llm.html_text import extract_main_text, main_text
 from ledgerline.llm.language_id import hash_fold, identify_language, language_prototypes
 from ledgerline.llm.lm_scoring import Trie, score_documents
-from ledgerline.llm.packing import fill_sequences, pack_documents
+from ledgerline.llm.packing import Encoder, fill_sequences, pack_documents
 from ledgerline.llm.pii import find_personal_data, redact, spans_text
 from ledgerline.llm.url_filter import judge_urls
 
@@ -90,6 +91,15 @@ def test_packing_keeps_every_token(spark, sf001):
         assert (own["length"].cumsum() - own["length"] == own["offset"]).all() and own["length"].sum() <= 1024
 
 
+def test_long_white_space_has_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    own, other = Encoder(read_vocabulary(folder)), Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 1_000_000, "a b " + "\n" * 1_000_000 + " x<|endoftext|> " + " " * 30_000 + "y", "\t" * 19_999):
+        assert np.frombuffer(own(text), np.uint32).tolist() == other.encode(text, add_special_tokens=False).ids
+
+
 def test_long_documents_respect_the_loss_limit(spark):
     docs = spark.createDataFrame([(1, "a b " * 20, "c d " * 300), (2, "a b " * 200, "c d")], "doc_id long, prompt string, text string")
     pieces = pack_documents(docs, prompt_col="prompt", length=128, loss=64).toPandas()
