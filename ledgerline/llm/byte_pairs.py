@@ -14,23 +14,26 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from ledgerline.llm.words import give_back
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split into words before bytes are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text, and bytes of distinct words, that are worked on at once, about.
-CHARS = 1 << 22
+CHARS = 1 << 20
 #: Words whose ids a worker remembers, and as many again that it met before those.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
@@ -46,13 +49,18 @@ class BytePairs:
         lines = map(bytes.split, vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.letters = np.array([ranks[bytes([b])] for b in range(256)])
-        #: The token that two tokens in a row make, by their ids in one number.
-        self.merged: dict[int, int] = {}
+        #: For each token: the pairs that make it, and what it makes with a token after or before it.
+        none: dict[int, int] = {}
+        self.made_of, self.makes_before, self.makes_after = ([none] * (max(ranks.values()) + 1) for _ in range(3))
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    self.merged[left << 32 | right] = rank
+                    for table, at, key, value in ((self.made_of, rank, left, right), (self.makes_before, left, right, rank),
+                                                  (self.makes_after, right, left, rank)):
+                        if table[at] is none:
+                            table[at] = {}
+                        table[at][key] = value
         self.first = np.full((256, 256), -1)
         for a in range(256):
             for b in range(256):
@@ -71,38 +79,42 @@ class BytePairs:
         """The ids of each word, as 32-bit numbers in a row; no word may be empty."""
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum([len(w) for w in words])
-        tokens = self.letters[data].tolist()
-        after = np.arange(1, len(data) + 1)
+        beyond = len(data)  # the place before and after each word
+        after = np.arange(1, beyond + 2)
         before = after - 2
-        after[ends - 1], before[np.concatenate(([0], ends[:-1]))] = -1, -1
-        ranks = np.where(after[:-1] > 0, self.first[data[:-1], data[1:]], -1)
+        after[ends - 1], before[np.concatenate(([0], ends[:-1]))] = beyond, beyond
+        ranks = np.where(after[: beyond - 1] < beyond, self.first[data[:-1], data[1:]], -1)
         order = np.argsort(ranks, kind="stable")
         order = order[np.searchsorted(ranks[order], 0):]
         kinds, cuts = np.unique(ranks[order], return_index=True)
-        places = {int(k): part.tolist() for k, part in zip(kinds, np.split(order, cuts[1:]), strict=False)}
-        waiting, after, before, merged = list(places), after.tolist(), before.tolist(), self.merged.get
-        heapify(waiting)
+        places: list[list[int]] = [[] for _ in self.made_of]
+        waiting = kinds.tolist()  # in order, so it is a heap
+        for rank, part in zip(waiting, np.split(order, cuts[1:]), strict=False):
+            places[rank] = part.tolist()
+        tokens, after, before = [*self.letters[data].tolist(), -1], after.tolist(), before.tolist()
         while waiting:
             rank = heappop(waiting)
-            for at in sorted(places.pop(rank)):
+            found, places[rank] = places[rank], []
+            pair, makes_before, makes_after = self.made_of[rank], self.makes_before[rank], self.makes_after[rank]
+            for at in sorted(found):
                 right = after[at]
-                if right < 0 or merged(tokens[at] << 32 | tokens[right]) != rank:
+                if pair.get(tokens[at], -2) != tokens[right]:
                     continue  # one of the two has been merged with another neighbour
                 tokens[at], tokens[right] = rank, -1
-                after[at], after[right] = after[right], -1
-                left, right = before[at], after[at]
-                if right >= 0:
-                    before[right] = at
-                    if (new := merged(rank << 32 | tokens[right])) is not None:
-                        if new not in places:
-                            places[new] = []
-                            heappush(waiting, new)
-                        places[new].append(at)
-                if left >= 0 and (new := merged(tokens[left] << 32 | rank)) is not None:
-                    if new not in places:
-                        places[new] = []
+                right = after[at] = after[right]
+                before[right] = at
+                new = makes_before.get(tokens[right])
+                if new is not None:
+                    if not places[new]:
+                        heappush(waiting, new)
+                    places[new].append(at)
+                left = before[at]
+                new = makes_after.get(tokens[left])
+                if new is not None:
+                    if not places[new]:
                         heappush(waiting, new)
                     places[new].append(left)
+        tokens.pop()
         kept = np.array(tokens, np.int32)
         ids, bounds = kept[kept >= 0].tobytes(), np.concatenate(([0], np.cumsum(kept >= 0)[ends - 1])) * 4
         return [ids[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
@@ -168,12 +180,13 @@ def _encoded(vocabulary: bytes):
         pairs = byte_pairs(vocabulary)
         for batch in batches:
             *kept, texts = batch.columns
-            sizes = np.array([len(t) for t in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False)], np.int64)
+            sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(False)
             for a, b in _groups(sizes, CHARS):
                 codes = pairs.encode([t or "" for t in texts[a:b].to_pylist()])
                 bounds = np.concatenate(([0], np.cumsum([len(c) // 4 for c in codes]))).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(codes), np.int32)))
                 yield pa.record_batch([*(c[a:b] for c in kept), ids], [*batch.schema.names[:-1], "ids"])
+            give_back()
 
     return run
 
@@ -192,6 +205,7 @@ def _decoded(vocabulary: bytes):
                     pa.large_binary(), b - a, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data.tobytes())])
                 yield pa.record_batch([*(c[a:b] for c in kept), found.cast(pa.binary())],
                                       [*batch.schema.names[:-1], "decoded"])
+            give_back()
 
     return run
 

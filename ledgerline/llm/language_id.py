@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.words import give_back
+
 DIMENSIONS = 1024
 #: Documents of each language that its prototype is made of, about.
 PER_LANGUAGE = 5000
@@ -142,6 +144,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text_c
             sure = found.any(axis=1) & bool(names)
             labels += [names[k] if s else UNDETERMINED for k, s in zip(best, sure, strict=True)]
             scores.append(np.where(sure, np.clip(cosines.max(axis=1), 0, 1), 0))
+        give_back()
         return pd.DataFrame({"lang_pred": labels, "score": np.concatenate(scores) if scores else []})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]

@@ -128,6 +128,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 done, held, size = done + len(held), [], 0
         if held:
             yield _sketch_rows(ids[done:], held)
+        W.give_back()
 
 
 def _sketch_rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:

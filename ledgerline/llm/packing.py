@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.byte_pairs import SPLIT, VOCABULARY, byte_pairs
+from ledgerline.llm.words import give_back
 from ledgerline.session import run_dir
 from ledgerline.sources.sinks import write_snapshot
 
@@ -68,6 +69,10 @@ class Encoder:
         self.seen: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
+    def forget(self) -> None:
+        self.seen.clear()
+        self.parts.clear()
+
     def _encode(self, text: str) -> bytes:
         if len(text) >= 20000 and LONG_SPACE.search(text):
             mark = np.uint32(SPECIAL[END_OF_TEXT]).tobytes()
@@ -143,6 +148,8 @@ def _pieces(vocabulary: bytes, length: int, loss: int):
                     yield _table(rows, names)
                     rows, size = [], 0
             yield _table(rows, names)
+        encode.forget()
+        give_back()
 
     return run
 
