@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date, next_period
 from ledgerline.functions.money import grow_by_rate, interest_on, to_money
 from ledgerline.operators.lookups import fd_types, with_savings_plan
-from ledgerline.schema import MONEY
+from ledgerline.schema import INSTALLMENT_DAYS, MONEY
 
 
 @dataclass
@@ -98,6 +98,30 @@ def accrue_fd_interest(fixed_deposits: DataFrame, accounts: DataFrame, rate_card
     return FdInterestResult(report, new_accounts, new_fds)
 
 
+def accrue_fd_interest_between(fixed_deposits: DataFrame, accounts: DataFrame, rate_cards: DataFrame,
+                               first: dt.date | str, last: dt.date | str) -> FdInterestResult:
+    """What :func:`accrue_fd_interest` does on each date from ``first`` to ``last``, in one pass.
+
+    A deposit earns the same amount every time, so only the number of its
+    interest dates within these days matters.
+    """
+    start, end, due = as_date(first), as_date(last), F.col("next_interest_date")
+    times = F.when((due >= start) & (due <= end), F.floor(F.datediff(end, due) / INSTALLMENT_DAYS) + 1).otherwise(0)
+    counted = fixed_deposits.withColumn("_times", times.cast("int"))
+    earned = counted.where("_times > 0").join(fd_types(rate_cards), "type_id", "left").select(
+        "account_id", "_times",
+        (F.coalesce(interest_on(F.col("amount"), F.col("fd_rate")), F.lit(0).cast(MONEY)) * F.col("_times")).alias("_earned"))
+    per_account = earned.groupBy("account_id").agg(
+        F.sum("_times").cast("int").alias("fds_due"), to_money(F.sum("_earned")).alias("credit"))
+    report = per_account.join(accounts.select("account_id", F.col("balance").alias("balance_before")), "account_id").select(
+        "account_id", "fds_due", "credit", "balance_before",
+        to_money(F.col("balance_before") + F.col("credit")).alias("balance_after"))
+    new_accounts = accounts.join(per_account.select("account_id", "credit"), "account_id", "left").withColumn(
+        "balance", to_money(F.col("balance") + F.coalesce(F.col("credit"), F.lit(0)))).select(*accounts.columns)
+    new_fds = counted.withColumn("next_interest_date", next_period(due, F.col("_times"))).select(*fixed_deposits.columns)
+    return FdInterestResult(report, new_accounts, new_fds)
+
+
 def late_loans(loan_book: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Loans whose next installment date lies before ``as_of``, even if nothing is owed."""
     return loan_book.filter(as_date(as_of) > F.col("next_due_date")).select("loan_id", "customer_id")

@@ -237,57 +237,64 @@ def atm_history_view(spark: SparkSession, book_dir: str) -> DataFrame:
     return view
 
 
-def end_of_day_settlement(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Settle the whole feed: deposits, then transfers, then withdrawals, then repayments.
+def settle_requests(book: dict[str, DataFrame], requests: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Settle deposits, then transfers, then withdrawals, then repayments, writing every table under ``out``.
 
-    Each step starts from the snapshots the previous one wrote.  The new
-    accounts, ATMs and loan book, the three logs and one outcomes table are
-    written together under one run folder, and a manifest naming them is
-    written last: a run folder without its manifest is incomplete and is
-    ignored, so the published tables change all together or not at all.
+    Each step starts from the snapshots the previous one wrote.  Returns the
+    new accounts, ATMs and loan book, the three logs, the accounts after each
+    step (``accounts_after_deposits``, ``accounts_after_transfers``) and one
+    ``outcomes`` table, all read back.
     """
-    accounts, atms, branches, loans, rate_cards, requests = _t(
-        spark, book_dir, "accounts", "atms", "branches", "loan_book", "rate_cards", "channel_requests")
-    out = run_dir(spark, "daily_settlement")
-
-    def account_chain() -> tuple[DataFrame, DataFrame, DataFrame]:
-        deposits = S.post_deposits(accounts, rate_cards, requests)
-        step = write_snapshots({"dep": (deposits.outcomes, f"{out}/steps/deposit_outcomes"),
-                                "acc": (deposits.accounts, f"{out}/steps/accounts_after_deposits")})
-        transfers = S.post_transfers(step["acc"], branches, rate_cards, requests)
-        moved = write_snapshots({"tr": (transfers.outcomes, f"{out}/steps/transfer_outcomes"),
-                                 "acc": (transfers.accounts, f"{out}/steps/accounts_after_transfers"),
-                                 "log": (transfers.log, f"{out}/transfer_log")})
-        cash = S.post_atm_withdrawals(moved["acc"], atms, rate_cards, requests)
-        done = write_snapshots({"wd": (cash.outcomes, f"{out}/steps/withdrawal_outcomes"),
-                                "acc": (cash.accounts, f"{out}/accounts"), "atms": (cash.atms, f"{out}/atms"),
-                                "log": (cash.log, f"{out}/atm_transaction_log")})
-        return step["dep"], moved["tr"], done["wd"]
-
-    def loan_chain() -> DataFrame:
-        repay = S.pay_installments(loans, requests)
-        done = write_snapshots({"rp": (repay.outcomes, f"{out}/steps/repayment_outcomes"),
-                                "book": (repay.loan_book, f"{out}/loan_book"),
-                                "log": (repay.installments, f"{out}/loan_installment")})
-        return done["rp"]
+    rate_cards = book["rate_cards"]
+
+    def account_chain() -> dict[str, DataFrame]:
+        deposits = S.post_deposits(book["accounts"], rate_cards, requests)
+        step = write_snapshots({"deposit": (deposits.outcomes, f"{out}/steps/deposit_outcomes"),
+                                "accounts_after_deposits": (deposits.accounts, f"{out}/steps/accounts_after_deposits")})
+        transfers = S.post_transfers(step["accounts_after_deposits"], book["branches"], rate_cards, requests)
+        moved = write_snapshots({"transfer": (transfers.outcomes, f"{out}/steps/transfer_outcomes"),
+                                 "accounts_after_transfers": (transfers.accounts, f"{out}/steps/accounts_after_transfers"),
+                                 "transfer_log": (transfers.log, f"{out}/transfer_log")})
+        cash = S.post_atm_withdrawals(moved["accounts_after_transfers"], book["atms"], rate_cards, requests)
+        done = write_snapshots({"withdrawal": (cash.outcomes, f"{out}/steps/withdrawal_outcomes"),
+                                "accounts": (cash.accounts, f"{out}/accounts"), "atms": (cash.atms, f"{out}/atms"),
+                                "atm_transaction_log": (cash.log, f"{out}/atm_transaction_log")})
+        return step | moved | done
+
+    def loan_chain() -> dict[str, DataFrame]:
+        repay = S.pay_installments(book["loan_book"], requests)
+        return write_snapshots({"repayment": (repay.outcomes, f"{out}/steps/repayment_outcomes"),
+                                "loan_book": (repay.loan_book, f"{out}/loan_book"),
+                                "loan_installment": (repay.installments, f"{out}/loan_installment")})
 
     # Repayments touch only the loan book, so they settle alongside the account chain.
     with ThreadPoolExecutor(max_workers=2) as pool:
         accounts_side = pool.submit(account_chain)
         loans_side = pool.submit(loan_chain)
-        dep_out, tr_out, wd_out = accounts_side.result()
-        rp_out = loans_side.result()
-    outcomes = (
-        dep_out.select("request_id", F.lit("deposit").alias("kind"), "accepted", "reason")
-        .unionByName(tr_out.select("request_id", F.lit("transfer").alias("kind"), "accepted", "reason"))
-        .unionByName(wd_out.select("request_id", F.lit("withdrawal").alias("kind"), "accepted", "reason"))
-        .unionByName(rp_out.select("request_id", F.lit("repayment").alias("kind"), "accepted", "reason"))
-    )
-    published = write_snapshot(outcomes, f"{out}/outcomes")
+        tables = accounts_side.result() | loans_side.result()
+    outcomes = None
+    for kind in ("deposit", "transfer", "withdrawal", "repayment"):
+        part = tables.pop(kind).select("request_id", F.lit(kind).alias("kind"), "accepted", "reason")
+        outcomes = part if outcomes is None else outcomes.unionByName(part)
+    return tables | {"outcomes": write_snapshot(outcomes, f"{out}/outcomes")}
+
+
+def end_of_day_settlement(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Settle the whole feed and publish the new book, the logs and one outcome per request.
+
+    All tables are written together under one run folder, and a manifest naming
+    them is written last: a run folder without its manifest is incomplete and is
+    ignored, so the published tables change all together or not at all.
+    """
+    names = ["accounts", "atms", "branches", "loan_book", "rate_cards"]
+    book = dict(zip(names, _t(spark, book_dir, *names), strict=True))
+    (requests,) = _t(spark, book_dir, "channel_requests")
+    out = run_dir(spark, "daily_settlement")
+    published = settle_requests(book, requests, out)
     tables = ["accounts", "atms", "loan_book", "transfer_log", "atm_transaction_log", "loan_installment", "outcomes"]
     manifest = spark.createDataFrame([(t, f"{out}/{t}") for t in tables], "table_name string, path string")
     write_snapshot(manifest.coalesce(1), f"{out}/manifest")
-    return published
+    return published["outcomes"]
 
 
 # ---------------------------------------------------------------- SQL statements of the results

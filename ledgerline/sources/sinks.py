@@ -47,6 +47,14 @@ def _existing(spark, path: str, key: str) -> DataFrame | None:
     return spark.read.parquet(path).select(key)
 
 
+def stored_rows(spark, path: str, schema: str) -> DataFrame:
+    """The table stored at ``path``, or an empty one if nothing was stored there yet."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def append_new_rows(batch: DataFrame, log_path: str, key: str, date_col: str | None = None,
                     partition_by: tuple[str, ...] = ()) -> None:
     """Insert-select sink: append the rows of ``batch`` whose ``key`` the log lacks.
