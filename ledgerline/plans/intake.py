@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import utc_date
 from ledgerline.operators.onboarding import onboard_customers
 from ledgerline.plans.audits import quarantine_rows
+from ledgerline.rules.structure import parents_first, with_broken_references
 from ledgerline.schema import LOAN_TYPES, REQUEST_KINDS, REQUEST_NEEDS
 from ledgerline.session import run_dir
 from ledgerline.sources.book import load_book, read_table, typed_scan
@@ -93,6 +94,8 @@ def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_
 
     A row is accepted when no rule names its table and key, and once if it is
     repeated; a party record is accepted when onboarding accepts it (its customer's first valid record).
+    Tables are judged in the order of their references, and a row that names a rejected parent is rejected with
+    it (C03, with the parent's table as detail), so every reference among the accepted tables resolves.
     Returns the quarantine table as written.
     """
     out = run_dir(spark, "validate_book")
@@ -101,23 +104,32 @@ def validated_book(spark: SparkSession, book_dir: str, as_of: dt.date = DEFAULT_
         F.lit("channel_requests").alias("table_name"), F.col("request_id").cast("string").alias("key_value"), "reason",
         F.lit("45000").alias("sqlstate"), F.col("kind").alias("detail"),
     )
-    quarantine = write_snapshot(quarantine_rows(spark, book_dir, as_of).unionByName(shape), f"{out}/quarantine")
+    found = write_snapshot(quarantine_rows(spark, book_dir, as_of).unionByName(shape), f"{out}/steps/found")
+    accepted: dict[str, DataFrame] = {}
 
-    def publish(name: str) -> None:
+    def publish(name: str) -> tuple[str, DataFrame, DataFrame]:
         df = book[name]
+        key = df.columns[0]
         if name == "parties":
-            accepted = onboard_customers(df, as_of).accepted_rows
+            sound = onboard_customers(df, as_of).accepted_rows
         else:
-            key = df.columns[0]
-            rejected = quarantine.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k"))
-            accepted = df.join(rejected.distinct(), F.col(key).cast("string") == F.col("_k"), "left_anti")
-            accepted = accepted.dropDuplicates([key])
-        write_snapshot(accepted, f"{out}/accepted/{name}")
-
-    # The twelve writes are independent jobs; submitting them together keeps the executors busy.
+            rejected = found.filter(F.col("table_name") == name).select(F.col("key_value").alias("_k"))
+            sound = df.join(rejected.distinct(), F.col(key).cast("string").eqNullSafe(F.col("_k")), "left_anti")
+            sound = sound.dropDuplicates([key])
+        judged = write_snapshot(with_broken_references(sound, name, accepted), f"{out}/steps/judged/{name}")
+        orphans = judged.select(
+            F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key_value"), F.lit("C03").alias("reason"),
+            F.lit("45000").alias("sqlstate"), F.explode("_broken").alias("detail"))
+        return name, write_snapshot(judged.where(F.size("_broken") == 0).drop("_broken"), f"{out}/accepted/{name}"), orphans
+
+    # Tables of one group are independent; submitting them together keeps the executors busy.
+    quarantine = found
     with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(publish, book))
-    return quarantine
+        for group in parents_first(list(book)):
+            for name, table, orphans in list(pool.map(publish, group)):
+                accepted[name] = table
+                quarantine = quarantine.unionByName(orphans)
+    return write_snapshot(quarantine, f"{out}/quarantine")
 
 
 INGEST_CHANNEL_REQUESTS_SQL = """

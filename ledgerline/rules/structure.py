@@ -145,6 +145,30 @@ REFERENCES: tuple[Reference, ...] = (
 )
 
 
+def parents_first(tables: list[str]) -> list[list[str]]:
+    """The tables in groups, each of which refers only to tables of earlier groups."""
+    waiting, groups = list(tables), []
+    while waiting:
+        ready = [t for t in waiting if not any(r.child == t and r.parent in waiting for r in REFERENCES)]
+        groups.append(ready)
+        waiting = [t for t in waiting if t not in ready]
+    return groups
+
+
+def with_broken_references(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """Add ``_broken``: which columns of each row name a parent that is not among the accepted ones, and its table."""
+    broken = []
+    for k, ref in enumerate(r for r in REFERENCES if r.child == table):
+        parent = accepted[ref.parent].where(ref.parent_filter or "true")
+        known = parent.select(F.col(ref.parent_column).alias(f"_p{k}")).distinct()
+        value = F.col(ref.column)
+        rows = rows.join(known, (F.trim(value) if ref.trim else value) == F.col(f"_p{k}"), "left")
+        missing = value.isNotNull() & F.col(f"_p{k}").isNull()
+        broken.append(F.when(missing, F.lit(f"{ref.column}:rejected in {ref.parent}")))
+    found = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return rows.withColumn("_broken", found).drop(*(f"_p{k}" for k in range(len(broken))))
+
+
 def missing_parents(book: dict[str, DataFrame], ref: Reference) -> DataFrame:
     """Non-null child values of ``ref`` with no parent row, and how many child rows hold each."""
     child = book[ref.child].select(F.col(ref.column).alias("value")).filter(F.col("value").isNotNull())

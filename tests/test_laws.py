@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import loans as L
 from ledgerline.plans import intake, postings
+from ledgerline.rules.structure import check_foreign_keys
 from ledgerline.sources import load_book
 
 
@@ -85,14 +87,17 @@ def test_validated_book_keeps_each_first_valid_party(spark, odd):
     assert accounts.join(flagged, "account_id", "left_semi").count() == 0
 
 
-def test_accepted_tables_resolve_and_keep_valid_rows(spark, sf001):
-    quarantine = intake.validated_book(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_accepted_tables_resolve_and_no_row_is_lost(spark, request, folder):
+    source = load_book(spark, request.getfixturevalue(folder))
+    quarantine = intake.validated_book(spark, request.getfixturevalue(folder))
     run = quarantine.inputFiles()[0].split("/quarantine/")[0]
-    accounts, parties, requests = (spark.read.parquet(f"{run}/accepted/{n}") for n in ("accounts", "parties", "channel_requests"))
-    source = spark.read.parquet(f"{sf001}/parties.parquet")
-    assert accounts.join(source, "customer_id", "left_anti").count() == 0
-    assert requests.count() == requests.select("request_id").distinct().count() > 0
-    named = quarantine.where("table_name = 'channel_requests'").select(F.col("key_value").cast("long").alias("request_id"))
-    every = spark.read.parquet(f"{sf001}/channel_requests.parquet").select("request_id").distinct()
-    assert every.join(named, "request_id", "left_anti").count() == requests.count()
-    assert parties.count() > 0
+    accepted = {name: spark.read.parquet(f"{run}/accepted/{name}") for name in source}
+    assert check_foreign_keys(accepted).count() == 0
+    assert quarantine.where("detail like '%:rejected in %'").count() > 0
+    for name in ("accounts", "fixed_deposits", "loan_book", "channel_requests"):
+        key = source[name].columns[0]
+        kept = {r[0] for r in accepted[name].select(key).collect()}
+        refused = {r[0] for r in quarantine.where(F.col("table_name") == name).select("key_value").collect()}
+        every = {r[0] for r in source[name].select(key).distinct().collect()}
+        assert kept and kept == {k for k in every if str(k) not in refused} and accepted[name].count() == len(kept)
