@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import run_dir
 from ledgerline.sources.book import read_table, table_path
+from ledgerline.sources.sinks import stored_rows
 from ledgerline.streaming import late_loans as LL
 from ledgerline.streaming import validate as SV
 from ledgerline.streaming import withdrawals as SW
 from ledgerline.streaming.feed import (
+    batch_path,
     first_deliveries,
     is_folder,
     overwrite_batch,
@@ -58,13 +60,18 @@ def run_debit_stream(spark: SparkSession, stream: DataFrame, accounts: DataFrame
         earlier = read_batches(batch.sparkSession, debits, "request_id bigint, ts timestamp", but=batch_id)
         overwrite_batch(first_deliveries(batch, earlier), debits, batch_id)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(batch, f"{out_dir}/outcomes", batch_id)
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        session, names = batch.sparkSession, [c.split()[0] for c in SW.STATE_SCHEMA.split(", ")]
+        before = batch_path(f"{out_dir}/state", batch_id - 1)
+        state = stored_rows(session, before, SW.STATE_SCHEMA)
+        overwrite_batch(SW.debit_outcomes(batch, accounts, rate_cards, state), f"{out_dir}/outcomes", batch_id)
+        moved = session.read.parquet(batch_path(f"{out_dir}/outcomes", batch_id)).where("last").select(*names)
+        kept = state.join(moved, "account_id", "left_anti").select(*names)
+        overwrite_batch(kept.unionByName(moved), f"{out_dir}/state", batch_id)
 
     _drain(stream.where(F.col("kind").isin("transfer", "withdrawal")), store, f"{out_dir}/_checkpoint_debits")
     if path_exists(spark, debits):
-        outcomes = SW.debit_outcomes(request_stream(spark, debits, None), accounts, rate_cards)
-        _drain(outcomes, sink, f"{out_dir}/_checkpoint")
+        _drain(request_stream(spark, debits, None), decide, f"{out_dir}/_checkpoint")
 
 
 def _drain(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from ledgerline.operators.interest import late_loans
 from ledgerline.sources import load_book
 from ledgerline.streaming import jobs
 from ledgerline.streaming.validate import validated_requests
+from ledgerline.streaming.withdrawals import NEVER, decide_debits
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,27 @@ def test_debit_stream_equals_serial_and_restarts(spark, sf001, feed, tmp_path):
     assert len(again) == len(got)
 
 
+def test_a_busy_account_is_decided_without_holding_its_debits():
+    """Batches come out as they go in: an account's debits are a stream, and its last row carries the new state."""
+    schema = "account request amount ts ts_month known counted floor balance count month last_ts".split()
+    ends = []
+
+    def batches():
+        for k in range(3):
+            ends.append(k)
+            rows = {c: [0, 0] for c in schema} | {
+                "account": ["A", "A"], "request": [2 * k, 2 * k + 1], "amount": [100, 100], "known": [True, True],
+                "counted": [False, False], "balance": [500, 500], "month": [NEVER] * 2, "last_ts": [NEVER] * 2}
+            yield pa.record_batch([pa.array(v) for v in rows.values()], names=schema)
+
+    done = decide_debits(batches())
+    first = next(done)
+    assert ends == [0] and first.num_rows == 1
+    rows = first.to_pylist() + [r for b in done for r in b.to_pylist()]
+    assert [r["balance"] for r in rows] == [400, 300, 200, 100, 0, 0]
+    assert [r["reason"] for r in rows] == [None] * 5 + ["C17"] and [r["last"] for r in rows] == [False] * 5 + [True]
+
+
 def test_late_loans_stream_once_per_month(spark, sf001, feed, tmp_path):
     out = str(tmp_path / "late")
     got = jobs.monthly_late_loans(spark, sf001, out_dir=out, feed_dir=feed, max_files_per_trigger=1).collect()
