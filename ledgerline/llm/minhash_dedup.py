@@ -154,6 +154,7 @@ def _confirmed(part: int, whole: int):
                 both = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(whole * both >= part * (len(a) + len(b) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            W.give_back()
 
     return run
 
@@ -260,6 +261,7 @@ def _sets_of(slim: DataFrame, wanted: Bloom) -> DataFrame:
             some = batch.select([0, 1]).filter(pa.array(wanted.contains(rows_of(batch.column(2), wanted.hashes))))
             grams = pa.array([x.tobytes() for x in shingle_sets(some.column(1))], pa.binary())
             yield pa.record_batch([some.column(0), grams], ["id", "grams"])
+            W.give_back()
 
     return (
         slim.where("id is not null").withColumn("at", wanted.positions(F.col("id")))

@@ -62,6 +62,15 @@ def _rows(keys: list, ids: list, at: list) -> pa.RecordBatch:
     return pa.record_batch([W.as_long(key), doc, place, copy, copied], ["key", "id", "at", "copy", "copied"])
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of about a megabyte of text, as words held as objects take many times their bytes."""
+    for batch in batches:
+        _, offsets = W.text_bytes(batch.column(1))
+        for i, j in W.slices(offsets):
+            yield batch.slice(i, j - i)
+        W.give_back()
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         names = batch.column(0).to_numpy()
@@ -77,6 +86,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(names[i + owner[take]])
             places.append(at[take].astype(np.int32))
         yield _rows(keys, ids, places)
+        W.give_back()
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,16 +108,17 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids.append(np.full(len(start), name, np.int64))
             places.append(start.astype(np.int32))
         yield _rows(keys, ids, places)
+        W.give_back()
 
 
 def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         words = [(t or "").encode().split() for t in batch.column(1).to_pylist()]
         yield _result(batch.column(0), words, [0] * len(words))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         kept, removed = [], []
         for text, starts in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
             words = (text or "").encode().split()

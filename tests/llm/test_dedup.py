@@ -13,7 +13,7 @@ from ledgerline.llm import words as W
 from ledgerline.llm.decontamination import benchmark_passages, closest_passage
 from ledgerline.llm.embedding_dedup import close_pairs, near_duplicate_vectors
 from ledgerline.llm.minhash_dedup import near_duplicates, shingle_sets, signatures
-from ledgerline.llm.substring_dedup import remove_repeated_passages
+from ledgerline.llm.substring_dedup import _whole, remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -158,3 +158,10 @@ def test_vectors(spark):
     found = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in near_duplicate_vectors(table).collect()}
     assert found == {i: (sum(i in link for link in links), c, c == i) for i, c in expected.items()}
     assert (close_pairs(exact, exact, 0.98) == (cosine >= 0.98)).all() and links
+
+
+def test_words_are_split_about_a_megabyte_of_text_at_a_time():
+    texts = ["word " * 100_000] * 6
+    parts = list(_whole(iter([pa.record_batch([pa.array(range(6)), pa.array(texts)], ["id", "text"])])))
+    assert len(parts) >= 3 and [i for p in parts for i in p.column(0).to_pylist()] == list(range(6))
+    assert all(n == 100_000 for p in parts for n in p.column(2).to_pylist())
